@@ -61,3 +61,11 @@ def fixed_rows(column: pa.Array, width: int, dtype=np.float64) -> np.ndarray:
     if flat.size != len(col) * width:
         raise ValueError(f"expected {width} values per row")
     return flat.reshape(len(col), width)
+
+
+def matrix_list_array(mat: np.ndarray, value_type: pa.DataType) -> pa.Array:
+    """A list<value_type> Arrow array with one row per matrix row."""
+    n, k = mat.shape
+    offsets = pa.array(np.arange(n + 1, dtype=np.int32) * k)
+    flat = np.ascontiguousarray(mat).reshape(-1).astype(value_type.to_pandas_dtype(), copy=False)
+    return pa.ListArray.from_arrays(offsets, pa.array(flat, type=value_type))

@@ -200,3 +200,99 @@ def throughput_report(spark: SparkSession, root: str) -> DataFrame:
         F.max("value").alias("max"))
     med = lower_median(rows, by, "value")
     return basic.join(med, by).select("app_name", "attempt", "steps", "median", "min", "max")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same reports written as plain SQL over the train_scalars table, used to
+# check the Spark plans against an independent engine.
+
+RESOLVED_SCALARS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM train_scalars),
+r AS (SELECT *, row_number() OVER (PARTITION BY app_name, phase, tag, step
+                                   ORDER BY attempt DESC) AS rn FROM d)
+SELECT app_name, phase, tag, step, attempt, value FROM r WHERE rn = 1
+"""
+
+RUN_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM train_scalars),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_name, phase, tag, step
+                                                  ORDER BY attempt DESC) AS rn FROM d) WHERE rn = 1),
+runs AS (SELECT app_name, max(attempt) AS attempts,
+                max(CASE WHEN phase = 'train' THEN step END) AS last_step
+         FROM d GROUP BY app_name),
+agg AS (SELECT app_name,
+          count(*) FILTER (WHERE phase = 'validation' AND tag = 'Top1Accuracy') AS epochs,
+          count(*) FILTER (WHERE phase = 'train' AND tag = 'Loss' AND NOT isfinite(value)) AS nonfinite_losses,
+          max(value) FILTER (WHERE phase = 'validation' AND tag = 'Top1Accuracy' AND isfinite(value)) AS best_top1
+        FROM r GROUP BY app_name)
+SELECT runs.app_name, CAST(runs.attempts AS INTEGER) AS attempts, runs.last_step,
+       CAST(coalesce(agg.epochs, 0) AS BIGINT) AS epochs,
+       CAST(coalesce(agg.nonfinite_losses, 0) AS BIGINT) AS nonfinite_losses,
+       (SELECT CASE WHEN isfinite(value) THEN value END FROM r
+        WHERE r.app_name = runs.app_name AND phase = 'train' AND tag = 'Loss'
+          AND step = runs.last_step) AS final_loss,
+       agg.best_top1,
+       (SELECT min(step) FROM r WHERE r.app_name = runs.app_name AND phase = 'validation'
+          AND tag = 'Top1Accuracy' AND value = agg.best_top1) AS best_step
+FROM runs LEFT JOIN agg USING (app_name)
+"""
+
+VALIDATION_CURVE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM train_scalars WHERE phase = 'validation'),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_name, phase, tag, step
+                                                  ORDER BY attempt DESC) AS rn FROM d) WHERE rn = 1)
+SELECT app_name, step,
+       max(value) FILTER (WHERE tag = 'Loss') AS loss,
+       max(value) FILTER (WHERE tag = 'Top1Accuracy') AS top1,
+       max(value) FILTER (WHERE tag = 'Top5Accuracy') AS top5
+FROM r GROUP BY app_name, step
+"""
+
+EPOCH_LOSS_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM train_scalars),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_name, phase, tag, step
+                                                  ORDER BY attempt DESC) AS rn FROM d) WHERE rn = 1),
+v AS (SELECT DISTINCT app_name, step FROM r WHERE phase = 'validation'),
+t AS (SELECT r.*, CAST(1 + (SELECT count(*) FROM v WHERE v.app_name = r.app_name AND v.step < r.step)
+                       AS INTEGER) AS epoch
+      FROM r WHERE phase = 'train' AND tag IN ('Loss', 'Throughput'))
+SELECT app_name, epoch,
+       CAST(count(*) FILTER (WHERE tag = 'Loss') AS BIGINT) AS steps,
+       avg(value) FILTER (WHERE tag = 'Loss' AND isfinite(value)) AS mean_loss,
+       CAST(count(*) FILTER (WHERE tag = 'Loss' AND NOT isfinite(value)) AS BIGINT) AS nonfinite,
+       avg(value) FILTER (WHERE tag = 'Throughput') AS mean_throughput
+FROM t GROUP BY app_name, epoch HAVING count(*) FILTER (WHERE tag = 'Loss') > 0
+"""
+
+RESTART_OVERLAP_SQL = """
+WITH l AS (SELECT DISTINCT app_name, attempt, step, wall_time FROM train_scalars
+           WHERE phase = 'train' AND tag = 'Loss'),
+per AS (SELECT app_name, attempt, min(step) AS first_step, min(wall_time) AS first_time,
+               max(wall_time) AS last_time FROM l GROUP BY app_name, attempt)
+SELECT p.app_name, p.attempt, p.first_step,
+       CAST((SELECT count(DISTINCT s.step) FROM l s WHERE s.app_name = p.app_name
+             AND s.attempt = p.attempt AND EXISTS (SELECT 1 FROM l o WHERE o.app_name = s.app_name
+             AND o.step = s.step AND o.attempt < s.attempt)) AS BIGINT) AS replayed,
+       (epoch_us(p.first_time) - (SELECT max(epoch_us(q.last_time)) FROM per q
+         WHERE q.app_name = p.app_name AND q.attempt < p.attempt)) / 1e6 AS gap_seconds
+FROM per p WHERE p.attempt >= 2
+"""
+
+THROUGHPUT_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT app_name, attempt, step, value FROM train_scalars
+           WHERE phase = 'train' AND tag = 'Throughput' AND isfinite(value)),
+o AS (SELECT *, row_number() OVER (PARTITION BY app_name, attempt ORDER BY value) AS rk,
+             count(*) OVER (PARTITION BY app_name, attempt) AS n FROM t)
+SELECT app_name, attempt, CAST(count(DISTINCT step) AS BIGINT) AS steps,
+       max(value) FILTER (WHERE rk = CAST(ceil(n / 2.0) AS BIGINT)) AS median,
+       min(value) AS min, max(value) AS max
+FROM o GROUP BY app_name, attempt
+"""
+
+LOG_STORE_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT ON (app_name, phase, attempt, tag, step) * FROM train_scalars)
+SELECT app_name, phase, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT attempt) AS BIGINT) AS attempts,
+       min(step) AS first_step, max(step) AS last_step
+FROM d GROUP BY app_name, phase
+"""

@@ -1,0 +1,60 @@
+"""Run reference SQL on DuckDB over the same Parquet tables and compare with Spark."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["image_files", "image_classes", "net_layers", "pretrained_weights", "snapshots",
+          "snapshot_states", "train_scalars"]
+
+
+def duck(root: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9) + 0.0
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo else v
+    return v
+
+
+def rows_of(pdf: pd.DataFrame, columns) -> list:
+    out = []
+    for rec in pdf[list(columns)].itertuples(index=False):
+        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
+                                        and pd.isna(x) and not isinstance(x, float)) else x)
+                         for x in rec))
+    return sorted(out, key=repr)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9):
+    columns = spark_df.columns
+    got = rows_of(spark_df.toPandas(), columns)
+    want = rows_of(expected, columns)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-9), (g, w)
+            else:
+                assert a == b, (g, w)

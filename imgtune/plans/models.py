@@ -131,3 +131,107 @@ def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
     return W.weight_drift(current, previous, on=("run", "prev_iteration", "layer", "unit"),
                           keys=("run", "iteration", "layer", "prev_iteration")).select(
         "run", "iteration", "layer", "prev_iteration", "change", "relative")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain-SQL statements of the snapshot reports, over the snapshots,
+# snapshot_states and net_layers tables, to check the Spark plans.
+
+_EXPECTED_UNITS = """
+last_linear AS (SELECT max(position) AS p FROM net_layers WHERE kind = 'linear'),
+lay AS (SELECT CASE WHEN position = (SELECT p FROM last_linear) THEN 'fc8_caltech256' ELSE layer END AS layer,
+               CASE WHEN position = (SELECT p FROM last_linear) THEN 257 ELSE n_out END AS n
+        FROM net_layers WHERE kind IN ('convolution', 'linear')),
+expected AS (SELECT layer, CAST(unnest(range(n)) AS INTEGER) AS unit FROM lay),
+s AS (SELECT DISTINCT ON (run, iteration, kind, layer, unit) * FROM snapshots),
+c AS (SELECT DISTINCT ON (run, iteration) * FROM snapshot_states),
+cover AS (SELECT run, iteration,
+                 count(*) FILTER (WHERE kind = 'model') AS model_cov,
+                 count(*) FILTER (WHERE kind = 'optim') AS optim_cov
+          FROM s SEMI JOIN expected USING (layer, unit) GROUP BY run, iteration),
+complete AS (SELECT c.*, cover.optim_cov = (SELECT count(*) FROM expected) AS has_optim
+             FROM c JOIN cover USING (run, iteration)
+             WHERE cover.model_cov = (SELECT count(*) FROM expected))
+"""
+
+SNAPSHOT_CATALOG_SQL = "WITH " + _EXPECTED_UNITS + """,
+written AS (SELECT run, iteration, count(*) FILTER (WHERE kind = 'model') AS model_units,
+                   count(*) FILTER (WHERE kind = 'optim') AS optim_units
+            FROM s GROUP BY run, iteration),
+keys AS (SELECT run, iteration FROM written UNION SELECT run, iteration FROM c)
+SELECT k.run, k.iteration, CAST(coalesce(w.model_units, 0) AS BIGINT) AS model_units,
+       CAST(coalesce(w.optim_units, 0) AS BIGINT) AS optim_units,
+       c.run IS NOT NULL AS committed,
+       (c.run IS NOT NULL AND coalesce(cover.model_cov, 0) = (SELECT count(*) FROM expected)) AS complete,
+       c.epoch
+FROM keys k LEFT JOIN written w USING (run, iteration) LEFT JOIN c USING (run, iteration)
+LEFT JOIN cover USING (run, iteration)
+"""
+
+LATEST_SNAPSHOTS_SQL = "WITH " + _EXPECTED_UNITS + """
+SELECT run, iteration, epoch, written_at, has_optim FROM complete
+WHERE (run, iteration) IN (SELECT (run, max(iteration)) FROM complete GROUP BY run)
+"""
+
+LOAD_MODEL_SQL = "WITH " + _EXPECTED_UNITS + """,
+chosen AS (SELECT run, max(iteration) AS iteration FROM complete
+           WHERE run = '20261104_153012' GROUP BY run)
+SELECT s.run, s.iteration, s.layer, CAST(count(*) AS BIGINT) AS units,
+       CAST(sum(len(s.weight) + 1) AS BIGINT) AS params,
+       sum(list_sum(list_transform(s.weight, lambda x: CAST(x AS DOUBLE))) + CAST(s.bias AS DOUBLE)) AS value_sum
+FROM s JOIN chosen USING (run, iteration) WHERE s.kind = 'model'
+GROUP BY s.run, s.iteration, s.layer
+"""
+
+SAVED_SNAPSHOT_SQL = """
+WITH s AS (SELECT DISTINCT ON (run, iteration, kind, layer, unit) * FROM snapshots
+           WHERE run = '20261104_153012' AND iteration = 2602)
+SELECT kind, layer, CAST(count(*) AS BIGINT) AS units, CAST(sum(len(weight) + 1) AS BIGINT) AS params,
+       sum(list_sum(list_transform(weight, lambda x: CAST(x AS DOUBLE))) + CAST(bias AS DOUBLE)) AS value_sum
+FROM s GROUP BY kind, layer
+"""
+
+PARAMETER_HISTOGRAMS_SQL = """
+WITH s AS (SELECT DISTINCT ON (layer, unit) * FROM snapshots
+           WHERE run = '20261104_153012' AND iteration = 2602 AND kind = 'model'),
+v AS (SELECT layer, CAST(unnest(weight) AS DOUBLE) AS value FROM s
+      UNION ALL SELECT layer, CAST(bias AS DOUBLE) FROM s),
+r AS (SELECT layer, min(value) AS lo, max(value) AS hi FROM v GROUP BY layer),
+b AS (SELECT v.layer, CASE WHEN r.hi = r.lo THEN 1
+                           ELSE least(CAST(floor((v.value - r.lo) / (r.hi - r.lo) * 30) AS INTEGER) + 1, 30) END AS bucket
+      FROM v JOIN r USING (layer)),
+n AS (SELECT layer, bucket, count(*) AS n FROM b GROUP BY layer, bucket),
+g AS (SELECT layer, lo, hi, CAST(unnest(range(1, 31)) AS INTEGER) AS bucket FROM r)
+SELECT g.layer, g.bucket, g.lo + (g.bucket - 1) * (g.hi - g.lo) / 30 AS lower,
+       g.lo + (g.bucket - 1) * (g.hi - g.lo) / 30 + (g.hi - g.lo) / 30 AS upper,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS n
+FROM g LEFT JOIN n USING (layer, bucket)
+"""
+
+SNAPSHOT_DRIFT_SQL = "WITH " + _EXPECTED_UNITS + """,
+pairs AS (SELECT run, iteration, lag(iteration) OVER (PARTITION BY run ORDER BY iteration) AS prev_iteration
+          FROM complete),
+m AS (SELECT run, iteration, layer, unit, weight, bias FROM s WHERE kind = 'model'),
+flat AS (SELECT run, iteration, layer, unit, CAST(unnest(weight) AS DOUBLE) AS w,
+                unnest(range(len(weight))) AS i FROM m
+         UNION ALL SELECT run, iteration, layer, unit, CAST(bias AS DOUBLE), -1 FROM m),
+d AS (SELECT p.run, p.iteration, cur.layer, p.prev_iteration,
+             sum((cur.w - old.w) * (cur.w - old.w)) AS c2, sum(old.w * old.w) AS s2
+      FROM pairs p JOIN flat cur ON cur.run = p.run AND cur.iteration = p.iteration
+      JOIN flat old ON old.run = p.run AND old.iteration = p.prev_iteration AND old.layer = cur.layer
+                   AND old.unit = cur.unit AND old.i = cur.i
+      WHERE p.prev_iteration IS NOT NULL
+      GROUP BY p.run, p.iteration, cur.layer, p.prev_iteration)
+SELECT run, iteration, layer, prev_iteration, sqrt(c2) AS change, sqrt(c2) / sqrt(s2) AS relative FROM d
+"""
+
+TRANSFER_WEIGHTS_SQL = """
+WITH last_linear AS (SELECT max(position) AS p FROM net_layers WHERE kind = 'linear'),
+lay AS (SELECT CASE WHEN position = (SELECT p FROM last_linear) THEN 'fc8_caltech256' ELSE layer END AS layer,
+               CASE WHEN position = (SELECT p FROM last_linear) THEN 257 ELSE n_out END AS n
+        FROM net_layers WHERE kind IN ('convolution', 'linear')),
+pre AS (SELECT DISTINCT layer FROM pretrained_weights)
+SELECT lay.layer, CASE WHEN pre.layer IS NULL THEN 'fresh' ELSE 'pretrained' END AS source,
+       CAST(lay.n AS BIGINT) AS units, pre.layer IS NOT NULL AS equal
+FROM lay LEFT JOIN pre USING (layer)
+"""

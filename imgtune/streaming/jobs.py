@@ -243,3 +243,24 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
         return spark.createDataFrame([], "run string, iteration long, epoch int, total long, "
                                          "top1 double, top5 double")
     return spark.read.parquet(quality)
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the log streams must end with once every row has arrived, as plain SQL
+# over train_scalars.
+
+STREAMED_SCALARS_SQL = """
+WITH d AS (SELECT DISTINCT ON (app_name, phase, attempt, tag, step) * FROM train_scalars)
+SELECT app_name, phase, tag, CAST(count(*) AS BIGINT) AS rows, min(step) AS min_step,
+       max(step) AS max_step
+FROM d GROUP BY app_name, phase, tag
+"""
+
+LOSS_ALERTS_SQL = """
+WITH bad AS (SELECT DISTINCT ON (app_name, attempt, step) app_name, attempt, step, wall_time
+             FROM train_scalars
+             WHERE phase = 'train' AND tag = 'Loss' AND NOT isfinite(value))
+SELECT app_name, attempt, min(step) AS first_step, arg_min(wall_time, step) AS first_time,
+       CAST(count(*) AS BIGINT) AS bad_steps
+FROM bad GROUP BY app_name, attempt
+"""

@@ -14,17 +14,23 @@ def label_score(scores: Column, label: Column) -> Column:
     return F.element_at(scores, label)
 
 
-def label_rank(scores: Column, label: Column) -> Column:
+def label_rank(scores: Column, label: Column, on_nan: str = "raise") -> Column:
     """1 + the number of classes that beat the label.
 
     A class beats the label when its score is higher, or equal with a lower
-    class number. A NaN score fails the query.
+    class number. A NaN score fails the query (``on_nan="raise"``) or ranks
+    the row last (``on_nan="last"``), as a diverged model's validation needs.
     """
     own = F.element_at(scores, label)
     beaten_by = F.filter(scores, lambda x, i: (x > own) | ((x == own) & (i < label - 1)))
     rank = F.size(beaten_by) + 1
-    return F.when(F.exists(scores, lambda x: F.isnan(x)),
-                  F.raise_error(F.lit("NaN class score"))).otherwise(rank).cast("int")
+    if on_nan == "raise":
+        fallback = F.raise_error(F.lit("NaN class score"))
+    elif on_nan == "last":
+        fallback = F.size(scores) + 1
+    else:
+        raise ValueError(f"on_nan must be 'raise' or 'last', not {on_nan!r}")
+    return F.when(F.exists(scores, lambda x: F.isnan(x)), fallback).otherwise(rank).cast("int")
 
 
 def predicted_class(scores: Column) -> Column:

@@ -69,7 +69,7 @@ def test_quarantine_reason_order(spark):
 
 def test_clean_and_quarantine_partition_the_paths(spark, medium, scratch):
     clean = ingest.ingest_image_files_job(spark, medium, scratch)
-    bad = spark.read.parquet(f"{scratch}/quarantine")
+    bad = ingest.read_quarantine(spark, scratch)
     paths = spark.read.parquet(f"{medium}/image_files.parquet").select("path").distinct()
     assert clean.count() + bad.count() == paths.count()
     assert clean.join(bad, "path").count() == 0

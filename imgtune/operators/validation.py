@@ -33,8 +33,13 @@ def inspect_files(files: DataFrame, class_num: int = LAST_CLASS, outputs=("info"
     latest = latest_versions(files.select("path", "modification_time", "length", "content"))
     labelled = latest.withColumn("label", label_from_path(F.col("path"), on_error="null"))
     outputs = tuple(dict.fromkeys(("info",) + tuple(outputs)))
-    decoded = decode_images(labelled, outputs=outputs, drop_content=not keep_content,
-                            **decode_options)
+    label_ok = F.coalesce(label_in_range(F.col("label"), class_num), F.lit(False))
+    if keep_content:
+        decoded = decode_images(labelled, outputs=outputs, **decode_options)
+    else:
+        # Files already rejected by their path are not decoded.
+        to_decode = labelled.withColumn("content", F.when(label_ok, F.col("content")))
+        decoded = decode_images(to_decode, outputs=outputs, drop_content=True, **decode_options)
     reason = (F.when(F.col("label").isNull(), F.lit("bad_path"))
               .when(~label_in_range(F.col("label"), class_num), F.lit("bad_label"))
               .when(F.col("height") < 0, F.lit("undecodable")))

@@ -120,7 +120,7 @@ def per_class_accuracy(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
         F.count_if(F.col("rank") <= 5).alias("top5_correct"))
     names = read_table(spark, root, "image_classes").select(
         F.col("label").cast("int").alias("label"), "name")
-    return (per.join(F.broadcast(names), "label", "left")
+    return (per.join(names, "label", "left")
             .select("label", "name", "files", "top1_correct", "top5_correct",
                     (F.col("top1_correct") / F.col("files")).alias("top1"),
                     (F.col("top5_correct") / F.col("files")).alias("top5")))
@@ -211,7 +211,7 @@ def evaluate_by_family(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
     families = read_table(spark, root, "image_classes").select(
         F.col("label").cast("int").alias("label"),
         F.coalesce("family", F.lit("unassigned")).alias("family"))
-    joined = per_label.join(F.broadcast(families), "label", "left").withColumn(
+    joined = per_label.join(families, "label", "left").withColumn(
         "family", F.coalesce("family", F.lit("unassigned")))
     return (joined.groupBy("family").agg(
         F.count_distinct("label").alias("classes"), F.sum("files").alias("files"),

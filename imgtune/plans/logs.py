@@ -202,7 +202,7 @@ def throughput_report(spark: SparkSession, root: str) -> DataFrame:
     return basic.join(med, by).select("app_name", "attempt", "steps", "median", "min", "max")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # The same reports written as plain SQL over the train_scalars table, used to
 # check the Spark plans against an independent engine.
 

@@ -133,7 +133,7 @@ def snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
         "run", "iteration", "layer", "prev_iteration", "change", "relative")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # Plain-SQL statements of the snapshot reports, over the snapshots,
 # snapshot_states and net_layers tables, to check the Spark plans.
 

@@ -245,7 +245,7 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
     return spark.read.parquet(quality)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL
 # What the log streams must end with once every row has arrived, as plain SQL
 # over train_scalars.
 

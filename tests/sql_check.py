@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same Parquet tables and compare with Spark."""
+"""Run plain SQL on DuckDB over the same Parquet tables and compare with Spark."""
 
 from __future__ import annotations
 

@@ -1,10 +1,10 @@
-"""Training-log reports against reference SQL, and the idempotent log store."""
+"""Training-log reports against plain SQL on DuckDB, and the idempotent log store."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from imgtune.plans import logs
-from tests.oracle import assert_same, duck
+from tests.sql_check import assert_same, duck
 
 CASES = [
     ("read_scalar", logs.RESOLVED_SCALARS_SQL),

@@ -98,3 +98,13 @@ def test_merge_is_idempotent_and_order_free(spark, medium, scratch):
     again = ingest.read_curated(spark, store)
     cols = ["path", "modification_time", "length", "content_md5", "versions"]
     assert sorted(once.select(cols).collect()) == sorted(again.select(cols).collect())
+
+
+def test_scan_glob_and_hidden_files(spark):
+    rows = [("d/a/001_0001.jpg", 1, PNG), ("d/a/001_0002.JPG", 1, PNG), ("d/a/_hidden.jpg", 1, PNG),
+            ("d/a/.dot.jpg", 1, PNG), ("d/a/001_0003.jpg.bak", 1, PNG), ("d/a/empty.jpg", 1, b"")]
+    from imgtune.sources.files import listing_from_table
+    listed = {r["path"] for r in listing_from_table(files(spark, rows)).collect()}
+    assert listed == {"d/a/001_0001.jpg", "d/a/001_0002.JPG", "d/a/001_0003.jpg.bak", "d/a/empty.jpg"}
+    jpg = {r["path"] for r in listing_from_table(files(spark, rows), "*.jpg").collect()}
+    assert jpg == {"d/a/001_0001.jpg", "d/a/empty.jpg"}

@@ -93,3 +93,45 @@ def test_dropout_masks_are_seeded_and_identity_when_scoring():
     b, _ = net.forward(params, x, train=True, dropout_seeds=seeds)
     c, _ = net.forward(params, x)
     assert np.array_equal(a, b) and not np.allclose(a, c)
+
+
+def naive_conv(x, w, b, stride, pad):
+    n, c, h, wd = x.shape
+    o, _, k, _ = w.shape
+    xp = np.pad(x, ((0, 0), (0, 0), (pad, pad), (pad, pad)))
+    ho, wo = (h + 2 * pad - k) // stride + 1, (wd + 2 * pad - k) // stride + 1
+    out = np.zeros((n, o, ho, wo))
+    for i in range(n):
+        for f in range(o):
+            for r in range(ho):
+                for q in range(wo):
+                    patch = xp[i, :, r * stride:r * stride + k, q * stride:q * stride + k]
+                    out[i, f, r, q] = (patch * w[f]).sum() + b[f]
+    return out
+
+
+def naive_pool(x, k):
+    n, c, h, w = x.shape
+    ho, wo = -(-h // k), -(-w // k)
+    out = np.full((n, c, ho, wo), -np.inf)
+    for r in range(ho):
+        for q in range(wo):
+            out[:, :, r, q] = x[:, :, r * k:r * k + k, q * k:q * k + k].max(axis=(2, 3))
+    return out
+
+
+@pytest.mark.parametrize("shape,stride,pad", [((2, 3, 7, 5), 1, 1), ((1, 4, 6, 6), 2, 0), ((3, 2, 5, 9), 1, 0)])
+def test_convolution_matches_loops(shape, stride, pad):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=shape)
+    w = rng.normal(size=(5, shape[1], 3, 3))
+    b = rng.normal(size=5)
+    fast, _ = L.conv_forward(x, w, b, stride, pad)
+    assert np.allclose(fast, naive_conv(x, w, b, stride, pad))
+
+
+@pytest.mark.parametrize("shape", [(2, 3, 7, 5), (1, 1, 1, 1), (1, 2, 4, 4)])
+def test_pool_matches_loops(shape):
+    x = np.random.default_rng(2).normal(size=shape)
+    fast, _ = L.pool_forward(x, 2, 2)
+    assert np.allclose(fast, naive_pool(x, 2))

@@ -29,12 +29,3 @@ def latest_versions(files: DataFrame, key: str = "path",
         return files.select(*keys).distinct()
     winner = F.max(F.struct(*[F.col(c) for c in fields])).alias("_v")
     return files.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in fields])
-
-
-def version_counts(files: DataFrame, key: str = "path") -> DataFrame:
-    """Distinct (modification_time, content) pairs per path, counted by digest."""
-    return (files
-            .select(key, "modification_time", F.md5("content").alias("_digest"),
-                    F.length("content").alias("_size"))
-            .groupBy(key)
-            .agg(F.count_distinct("modification_time", "_digest", "_size").alias("versions")))

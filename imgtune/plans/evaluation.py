@@ -14,13 +14,11 @@ model, and built-in aggregations for the metrics.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imgtune.functions.hashing import unit_hash
-from imgtune.functions.ranking import label_rank, label_score, predicted_class
+from imgtune.functions.ranking import label_score, predicted_class
 from imgtune.operators import metrics
 from imgtune.operators.network import Network, collect_params, load_network
 from imgtune.operators.scoring import apply_network
@@ -282,9 +280,3 @@ def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> D
         tensors.unpersist()
     return spark.createDataFrame(
         results, "epoch int, iteration long, total long, top1 double, top5 double, loss double")
-
-
-def z_interval(correct: int, sampled: int, z: float = 1.96):
-    est = correct / sampled if sampled else float("nan")
-    half = z * math.sqrt(est * (1 - est) / sampled) if sampled else float("nan")
-    return est, max(0.0, est - half), min(1.0, est + half)

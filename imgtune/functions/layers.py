@@ -37,13 +37,22 @@ def conv_forward(x: np.ndarray, w: np.ndarray, b: np.ndarray, stride: int = 1, p
 
 
 def conv_backward(dout: np.ndarray, cols: np.ndarray, x_shape, w: np.ndarray,
-                  stride: int = 1, pad: int = 1):
+                  stride: int = 1, pad: int = 1, input_grad: bool = True):
+    """(dx, dw, db); dx is None when ``input_grad`` is false (the first layer)."""
     n, c, h, wd = x_shape
     out_c, _, kh, kw = w.shape
     _, _, ho, wo = dout.shape
     dflat = dout.transpose(0, 2, 3, 1).reshape(-1, out_c)
     dw = (dflat.T @ cols).reshape(w.shape)
     db = dflat.sum(axis=0)
+    if not input_grad:
+        return None, dw, db
+    if stride == 1 and pad <= kh - 1 and kh == kw:
+        # The input gradient is a convolution of the output gradient with the
+        # kernel flipped in space and transposed in channels.
+        flipped = w[:, :, ::-1, ::-1].transpose(1, 0, 2, 3)
+        dx, _ = conv_forward(dout, flipped, np.zeros(c), 1, kh - 1 - pad)
+        return dx, dw, db
     dcols = (dflat @ w.reshape(out_c, -1)).reshape(n, ho, wo, c, kh, kw)
     dxp = np.zeros((n, c, h + 2 * pad, wd + 2 * pad))
     for i in range(kh):

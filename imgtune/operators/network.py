@@ -137,11 +137,14 @@ class Network:
     def backward(self, params: dict, cache: list, dout: np.ndarray) -> dict:
         """Gradients of every parameter layer, summed over the batch rows."""
         grads = {}
-        for lay, entry in reversed(cache):
+        first = next(i for i, (lay, _) in enumerate(cache) if lay.kind in PARAM_KINDS)
+        for index in range(len(cache) - 1, first - 1, -1):
+            lay, entry = cache[index]
             if lay.kind == "convolution":
                 x_shape, cols = entry
                 w, _ = params[lay.name]
-                dout, dw, db = L.conv_backward(dout, cols, x_shape, w, lay.stride or 1, lay.pad or 0)
+                dout, dw, db = L.conv_backward(dout, cols, x_shape, w, lay.stride or 1, lay.pad or 0,
+                                               input_grad=index > first)
                 grads[lay.name] = (dw, db)
             elif lay.kind == "relu":
                 dout = dout * entry

@@ -64,3 +64,21 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, scratch):
     upsert_latest(spark, newer, scratch, "k", ("t",), buckets=4)
     got = sorted(tuple(r) for r in read_store(spark, scratch).select("k", "t", "v").collect())
     assert got == [("a", 3, "z"), ("b", 2, "y")]
+
+
+def test_driver_weights_equal_tables(spark, small):
+    import numpy as np
+    from imgtune.operators.network import collect_params
+    from imgtune.plans.training import pretrained_params
+    network = network_of(spark, small)
+    table = collect_params(W.init_weights(spark, network, 5), network)
+    driver = W.fresh_params(network, 5)
+    for name in network.shapes():
+        assert np.array_equal(table[name][0], driver[name][0])
+    merged, _, _ = W.transfer_weights(W.init_weights(spark, network, 5),
+                                      spark.read.parquet(f"{small}/pretrained_weights.parquet"))
+    from_table = collect_params(merged, network)
+    on_driver = pretrained_params(spark, small, network, 5)
+    for name in network.shapes():
+        assert np.array_equal(from_table[name][0], on_driver[name][0])
+        assert np.array_equal(from_table[name][1], on_driver[name][1])

@@ -23,15 +23,19 @@ CLEAN_COLUMNS = ["path", "label", "height", "width", "n_channels", "length", "mo
 
 
 def inspect_files(files: DataFrame, class_num: int = LAST_CLASS, outputs=("info",),
-                  keep_content: bool = False, **decode_options) -> DataFrame:
+                  keep_content: bool = False, with_digest: bool = False,
+                  **decode_options) -> DataFrame:
     """Latest version per path with its label, decoded attributes and ``reason``.
 
-    ``reason`` is null for valid files. ``outputs`` and ``decode_options`` go
+    ``reason`` is null for valid files. ``with_digest`` adds ``content_md5``.
+    ``outputs`` and ``decode_options`` go
     to :func:`imgtune.operators.images.decode_images`, so a job that needs
     tensors gets them from the same decode that validates the file.
     """
     latest = latest_versions(files.select("path", "modification_time", "length", "content"))
     labelled = latest.withColumn("label", label_from_path(F.col("path"), on_error="null"))
+    if with_digest:
+        labelled = labelled.withColumn("content_md5", F.md5("content"))
     outputs = tuple(dict.fromkeys(("info",) + tuple(outputs)))
     label_ok = F.coalesce(label_in_range(F.col("label"), class_num), F.lit(False))
     if keep_content:
@@ -47,9 +51,10 @@ def inspect_files(files: DataFrame, class_num: int = LAST_CLASS, outputs=("info"
 
 
 def valid_files(files: DataFrame, class_num: int = LAST_CLASS, outputs=("info",),
-                keep_content: bool = False, **decode_options) -> DataFrame:
+                keep_content: bool = False, with_digest: bool = False,
+                **decode_options) -> DataFrame:
     """Rows of :func:`inspect_files` that pass every rule."""
-    inspected = inspect_files(files, class_num, outputs, keep_content, **decode_options)
+    inspected = inspect_files(files, class_num, outputs, keep_content, with_digest, **decode_options)
     return inspected.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -6,7 +6,9 @@ rows (the row greatest in ``order`` wins per key) and rewrites just those
 buckets with dynamic partition overwrite. The merge is idempotent: applying
 the same rows twice leaves the table unchanged, so a replayed micro-batch or a
 rerun job is harmless. Spark's commit protocol makes each rewrite all or
-nothing.
+nothing. Merged buckets are first written to a staging table in the
+session's shared scratch folder, which cuts the lineage to the files being
+replaced; the staging table is removed afterwards.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imgtune.operators.versions import latest_versions
+from imgtune.session import scratch_path
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -62,12 +65,30 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, key, order=()
         merged = latest_versions(stored.unionByName(incoming).drop(BUCKET), key=keys,
                                  order=tuple(order), carry=tuple(carry))
         merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
-        # Cut the lineage to the stored files before they are replaced.
-        merged = merged.checkpoint(eager=True)
-    (merged.select(*columns).repartition(BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Cut the lineage to the stored files before they are replaced: write
+        # the merged buckets to a staging table in the shared scratch folder,
+        # replace the buckets from it, then remove it.
+        staging = scratch_path(spark, "upsert-staging")
+        merged.select(*columns).write.parquet(staging)
+        try:
+            _replace_buckets(spark.read.parquet(staging), path)
+        finally:
+            remove_path(spark, staging)
+        return
+    _replace_buckets(merged.select(*columns), path)
+
+
+def _replace_buckets(rows: DataFrame, path: str) -> None:
+    (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the same run (staging tables only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)

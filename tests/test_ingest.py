@@ -44,6 +44,7 @@ def files(spark, rows):
 
 
 def test_latest_version_rules(spark):
+    # Made-up landing rows for the test, broken contents included.
     rows = [
         ("d/001_0001.jpg", 10, PNG), ("d/001_0001.jpg", 10, PNG),        # exact repeat
         ("d/001_0001.jpg", 20, PNG2),                                     # re-upload wins
@@ -59,6 +60,7 @@ def test_latest_version_rules(spark):
 
 
 def test_quarantine_reason_order(spark):
+    # Made-up landing rows for the test, empty contents included.
     rows = [("d/001_0001.JPG", 1, b""), ("d/000_0001.jpg", 1, b""), ("d/258_0001.jpg", 1, PNG),
             ("d/004_0001.jpg", 1, b""), ("d/005_0001.jpg", 1, PNG)]
     reasons = {r["path"]: r["reason"] for r in inspect_files(files(spark, rows)).collect()}
@@ -101,6 +103,7 @@ def test_merge_is_idempotent_and_order_free(spark, medium, scratch):
 
 
 def test_scan_glob_and_hidden_files(spark):
+    # Made-up file listing for the test.
     rows = [("d/a/001_0001.jpg", 1, PNG), ("d/a/001_0002.JPG", 1, PNG), ("d/a/_hidden.jpg", 1, PNG),
             ("d/a/.dot.jpg", 1, PNG), ("d/a/001_0003.jpg.bak", 1, PNG), ("d/a/empty.jpg", 1, b"")]
     from imgtune.sources.files import listing_from_table

@@ -139,37 +139,52 @@ def layer_summary(weights: DataFrame, by=()) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshot store
 
+COMMIT_SCHEMA = ("run string, iteration long, epoch int, next_batch long, seed long, batch_size int, "
+                 "learning_rate double, learning_rate_decay double, weight_decay double, "
+                 "momentum double, dampening double, nesterov boolean, class_num int, "
+                 "image_side int, write_id string")
+
+
+def save_snapshots(spark: SparkSession, store: str, weights: DataFrame, commits: list[dict]) -> None:
+    """Write several snapshots at once: all weights and velocities, then all commit rows.
+
+    ``weights`` holds run, iteration, kind ('model' or 'optim') and the weight
+    columns; ``commits`` one dict of commit fields per (run, iteration). Each
+    save gets a new write id, so rewriting an iteration replaces it whole and
+    a reader never mixes two saves.
+    """
+    ids = {(c["run"], int(c["iteration"])): uuid.uuid4().hex for c in commits}
+    id_rows = spark.createDataFrame([(r, i, w) for (r, i), w in ids.items()],
+                                    "run string, iteration long, write_id string")
+    (weights.select("run", F.col("iteration").cast("long").alias("iteration"), "kind", *WEIGHT_COLUMNS)
+     .join(F.broadcast(id_rows), ["run", "iteration"])
+     .write.mode("append").partitionBy("run", "iteration", "write_id", "kind")
+     .parquet(f"{store}/weights"))
+    names = [f.split()[0] for f in COMMIT_SCHEMA.split(", ")]
+    rows = []
+    for c in commits:
+        values = {k: c.get(k) for k in STATE_COLUMNS if k != "written_at"}
+        values.update(run=c["run"], iteration=int(c["iteration"]),
+                      write_id=ids[(c["run"], int(c["iteration"]))])
+        rows.append(tuple(values.get(n) for n in names))
+    (spark.createDataFrame(rows, COMMIT_SCHEMA).withColumn("written_at", F.current_timestamp())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run", "iteration").parquet(f"{store}/commits"))
+
+
 def save_checkpoint(spark: SparkSession, store: str, run: str, iteration: int,
-                    model: DataFrame, optim: DataFrame | None, state: dict) -> str:
-    """Write a snapshot: weights and velocity first, then the commit row.
+                    model: DataFrame, optim: DataFrame | None, state: dict) -> None:
+    """Write one snapshot: weights and velocity first, then the commit row.
 
     ``state`` holds the commit row's fields (epoch, next_batch, seed, SGD
-    settings, ...); run, iteration and written_at are filled in. Returns the
-    write id.
+    settings, ...); run, iteration and written_at are filled in.
     """
-    write_id = uuid.uuid4().hex
     parts = [model.select(*WEIGHT_COLUMNS).withColumn("kind", F.lit("model"))]
     if optim is not None:
         parts.append(optim.select(*WEIGHT_COLUMNS).withColumn("kind", F.lit("optim")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    (rows.withColumn("run", F.lit(run)).withColumn("iteration", F.lit(iteration).cast("long"))
-     .withColumn("write_id", F.lit(write_id))
-     .write.mode("append").partitionBy("run", "iteration", "write_id", "kind")
-     .parquet(f"{store}/weights"))
-    commit = {c: state.get(c) for c in STATE_COLUMNS}
-    commit.update(run=run, iteration=int(iteration))
-    schema = ("run string, iteration long, epoch int, next_batch long, seed long, batch_size int, "
-              "learning_rate double, learning_rate_decay double, weight_decay double, "
-              "momentum double, dampening double, nesterov boolean, class_num int, "
-              "image_side int, write_id string")
-    values = {k: v for k, v in commit.items() if k != "written_at"}
-    values["write_id"] = write_id
-    names = [f.split()[0] for f in schema.split(", ")]
-    row = spark.createDataFrame([tuple(values.get(n) for n in names)], schema)
-    (row.withColumn("written_at", F.current_timestamp())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run", "iteration").parquet(f"{store}/commits"))
-    return write_id
+    rows = rows.withColumn("run", F.lit(run)).withColumn("iteration", F.lit(iteration).cast("long"))
+    save_snapshots(spark, store, rows, [dict(state, run=run, iteration=int(iteration))])
 
 
 def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:

@@ -111,3 +111,22 @@ def test_scan_glob_and_hidden_files(spark):
     assert listed == {"d/a/001_0001.jpg", "d/a/001_0002.JPG", "d/a/001_0003.jpg.bak", "d/a/empty.jpg"}
     jpg = {r["path"] for r in listing_from_table(files(spark, rows), "*.jpg").collect()}
     assert jpg == {"d/a/001_0001.jpg", "d/a/empty.jpg"}
+
+
+def test_ingest_from_a_folder_tree(spark, tmp_path, scratch):
+    # Made-up landing folder for the test: good images, a broken one, a bad name, a hidden file.
+    root = tmp_path / "landing"
+    (root / "drop_1" / "001.cat").mkdir(parents=True)
+    (root / "drop_1" / "unsorted").mkdir(parents=True)
+    (root / "drop_1" / "001.cat" / "001_0001.jpg").write_bytes(PNG)
+    (root / "drop_1" / "unsorted" / "002_0001.jpg").write_bytes(PNG2)
+    (root / "drop_1" / "001.cat" / "001_0002.jpg").write_bytes(b"not an image")
+    (root / "drop_1" / "001.cat" / "001_0003.JPG").write_bytes(PNG)
+    (root / "drop_1" / "001.cat" / "_001_0004.jpg").write_bytes(PNG)
+    clean = {r["path"].rsplit("/", 1)[-1]: r for r in ingest.ingest_landing_folder(spark, str(root), scratch).collect()}
+    assert set(clean) == {"001_0001.jpg", "002_0001.jpg"}
+    assert (clean["002_0001.jpg"]["label"], clean["002_0001.jpg"]["height"]) == (2, 3)
+    bad = {r["path"].rsplit("/", 1)[-1]: r["reason"] for r in ingest.read_quarantine(spark, scratch).collect()}
+    assert bad == {"001_0002.jpg": "undecodable", "001_0003.JPG": "bad_path"}
+    only_jpg = ingest.ingest_landing_folder(spark, str(root), scratch + "-glob", glob="*.jpg")
+    assert only_jpg.count() == 2 and ingest.read_quarantine(spark, scratch + "-glob").count() == 1

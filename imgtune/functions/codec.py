@@ -6,9 +6,9 @@ alpha, interlaced or not) and uncompressed BMP (1, 4, 8, 24 and 32 bits). The
 format is found from the bytes, never from the file name. Anything else, or an
 incomplete file, decodes to ``None``.
 
-The result follows Spark's image schema: grey images have one channel (mode
-0), colour three (mode 16) and images with alpha four (mode 24); pixels run
-left to right, rows top to bottom, channels B, G, R(, A).
+The result follows Spark's image schema: grey images (with or without alpha)
+have one channel (mode 0), colour three (mode 16) and colour with alpha four
+(mode 24); pixels run left to right, rows top to bottom, channels B, G, R(, A).
 """
 
 from __future__ import annotations
@@ -176,19 +176,25 @@ def _decode_png(buf: bytes) -> Decoded | None:
             samples[r0::dr, c0::dc] = _samples(rows, pw, samples_per_pixel, depth)
             offset += size
 
-    # Scale to bytes: 16-bit keeps the high byte, low grey depths stretch to 0-255.
-    if depth == 16:
-        samples8 = (samples >> 8).astype(np.uint8)
+    # Bytes as Spark's image source gives them: grey keeps the low byte of a
+    # 16-bit sample, colour rounds 16-bit samples to 8 bits, and grey below 8
+    # bits is stretched to 0-255 and returned as three equal channels.
+    if color in (0, 4) and depth == 16:
+        samples8 = (samples & 255).astype(np.uint8)
+    elif depth == 16:
+        samples8 = ((samples.astype(np.uint32) * 255 + 32767) // 65535).astype(np.uint8)
     elif depth < 8 and color == 0:
-        samples8 = (samples.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+        stretched = (samples.astype(np.uint16) * 255 // ((1 << depth) - 1)).astype(np.uint8)
+        return Decoded(height, width, 3, np.repeat(stretched, 3, axis=2))
     else:
         samples8 = samples.astype(np.uint8)
 
     if color == 0:
         return Decoded(height, width, 1, samples8)
     if color == 4:
-        g, a = samples8[:, :, 0], samples8[:, :, 1]
-        return Decoded(height, width, 4, np.stack([g, g, g, a], axis=2))
+        # Spark's image source types an image by its colour space: grey with
+        # alpha is a one-channel grey image.
+        return Decoded(height, width, 1, samples8[:, :, :1].copy())
     if color == 2:
         return Decoded(height, width, 3, samples8[:, :, ::-1].copy())
     if color == 6:

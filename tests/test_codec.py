@@ -84,8 +84,7 @@ def test_png_grey_alpha_palette():
     assert img.channels == 4 and np.array_equal(img.pixels, rgba[:, :, [2, 1, 0, 3]])
     ga = RNG.integers(0, 256, (2, 2, 2))
     img = codec.decode(make_png(ga, 4))
-    assert img.channels == 4
-    assert np.array_equal(img.pixels[:, :, 0], ga[:, :, 0]) and np.array_equal(img.pixels[:, :, 3], ga[:, :, 1])
+    assert img.channels == 1 and np.array_equal(img.pixels[:, :, 0], ga[:, :, 0])
     palette = np.array([[200, 100, 50], [0, 0, 0], [9, 8, 7]])
     index = np.array([[0, 1], [2, 0]])
     img = codec.decode(make_png(index, 3, palette=palette))
@@ -135,3 +134,42 @@ def test_agrees_with_spark_image_source(spark, medium, tmp_path):
         assert bytes(t["data"]) == codec.interleaved_bytes(mine)
         checked += 1
     assert checked > 100
+
+
+def _png_raw(rows, w, h, depth, color, interlace=0):
+    body = b"".join(b"\x00" + r for r in rows)
+    return (codec.PNG_SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, depth, color, 0, 0, interlace))
+            + _chunk(b"IDAT", zlib.compress(body)) + _chunk(b"IEND", b""))
+
+
+def _low_bit_rows(values, depth):
+    out = []
+    for r in values:
+        bits = np.unpackbits(r.astype(np.uint8)[:, None], axis=1)[:, 8 - depth:].reshape(-1)
+        out.append(bytes(np.packbits(bits)))
+    return out
+
+
+def test_unusual_pngs_agree_with_spark_image_source(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    g16 = rng.integers(0, 65536, (3, 4)).astype(">u2")
+    c16 = rng.integers(0, 65536, (3, 4, 3)).astype(">u2")
+    cases = {
+        "grey16.png": _png_raw([r.tobytes() for r in g16], 4, 3, 16, 0),
+        "colour16.png": _png_raw([r.tobytes() for r in c16], 4, 3, 16, 2),
+        "grey4.png": _png_raw(_low_bit_rows(rng.integers(0, 16, (3, 4)), 4), 4, 3, 4, 0),
+        "grey1.png": _png_raw(_low_bit_rows(rng.integers(0, 2, (3, 9)), 1), 9, 3, 1, 0),
+        "grey_alpha.png": make_png(rng.integers(0, 256, (3, 4, 2)), 4),
+        "palette_alpha.png": make_png(np.array([[0, 1], [1, 0]]), 3,
+                                      palette=np.array([[200, 100, 50], [1, 2, 3]]), trns=[255, 7]),
+        "paeth.png": make_png(rng.integers(0, 256, (5, 6, 3)), 2, kinds=(4, 3)),
+    }
+    for name, blob in cases.items():
+        (tmp_path / name).write_bytes(blob)
+    seen = 0
+    for row in read_image_folder(spark, str(tmp_path)).collect():
+        mine = codec.decode(cases[os.path.basename(row["path"])])
+        assert (row["n_channels"], row["mode"]) == (mine.channels, codec.MODE_BY_CHANNELS[mine.channels])
+        assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]
+        seen += 1
+    assert seen == len(cases)

@@ -173,3 +173,33 @@ def test_unusual_pngs_agree_with_spark_image_source(spark, tmp_path):
         assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]
         seen += 1
     assert seen == len(cases)
+
+
+def _bmp(pixel_rows, w, h, bpp, palette=None, top_down=False):
+    stride = ((w * bpp + 31) // 32) * 4
+    data = b"".join(r + b"\0" * (stride - len(r)) for r in (pixel_rows if top_down else pixel_rows[::-1]))
+    pal = b"" if palette is None else b"".join(bytes([b, g, r, 0]) for r, g, b in palette)
+    offset = 54 + len(pal)
+    header = struct.pack("<IiiHHIIiiII", 40, w, -h if top_down else h, 1, bpp, 0, len(data), 2835, 2835,
+                         0 if palette is None else len(palette), 0)
+    return b"BM" + struct.pack("<IHHI", offset + len(data), 0, 0, offset) + header + pal + data
+
+
+def test_bmp_variants_agree_with_spark_image_source(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    palette = [(200, 100, 50), (1, 2, 3), (9, 9, 9)]
+    cases = {
+        "b32.bmp": _bmp([r.tobytes() for r in rng.integers(0, 256, (3, 5, 4)).astype(np.uint8)], 5, 3, 32),
+        "b8.bmp": _bmp([r.tobytes() for r in rng.integers(0, 3, (4, 5)).astype(np.uint8)], 5, 4, 8, palette),
+        "b4.bmp": _bmp(_low_bit_rows(rng.integers(0, 3, (2, 7)), 4), 7, 2, 4, palette),
+        "b24.bmp": _bmp([rng.integers(0, 256, 15).astype(np.uint8).tobytes() for _ in range(2)], 5, 2, 24,
+                        top_down=True),
+    }
+    for name, blob in cases.items():
+        (tmp_path / name).write_bytes(blob)
+    rows = read_image_folder(spark, str(tmp_path)).collect()
+    assert len(rows) == len(cases)
+    for row in rows:
+        mine = codec.decode(cases[os.path.basename(row["path"])])
+        assert (row["height"], row["n_channels"]) == (mine.height, mine.channels)
+        assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]

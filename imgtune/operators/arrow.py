@@ -15,13 +15,18 @@ from imgtune.session import ship_package
 BatchFn = Callable[[pa.RecordBatch], dict]
 
 
+CHUNK_ROWS = 256
+
+
 def map_batches(df: DataFrame, fn: BatchFn, new_fields: list[T.StructField],
-                drop: tuple[str, ...] = ()) -> DataFrame:
+                drop: tuple[str, ...] = (), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Append columns computed by ``fn`` from each Arrow batch; keep the others.
 
-    The work stays in the partition it runs in: no shuffle, no collect. Batch
-    size follows ``spark.sql.execution.arrow.maxRecordsPerBatch``, which bounds
-    per-batch memory whatever the partition size.
+    The work stays in the partition it runs in: no shuffle, no collect. Each
+    incoming Arrow batch is handled in slices of ``chunk_rows`` rows, and a
+    result batch is yielded per slice, so memory stays bounded by the slice
+    even when an output (a decoded image, a tensor) is far larger than its
+    input.
     """
     ship_package(df.sparkSession)
     keep = [f for f in df.schema.fields if f.name not in drop]
@@ -30,11 +35,13 @@ def map_batches(df: DataFrame, fn: BatchFn, new_fields: list[T.StructField],
     new_names = [f.name for f in new_fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            computed = fn(batch)
-            arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep_names]
-            arrays += [computed[n] for n in new_names]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep_names + new_names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, chunk_rows):
+                batch = whole.slice(start, chunk_rows)
+                computed = fn(batch)
+                arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep_names]
+                arrays += [computed[n] for n in new_names]
+                yield pa.RecordBatch.from_arrays(arrays, names=keep_names + new_names)
 
     return df.mapInArrow(run, out_schema)
 

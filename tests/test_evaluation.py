@@ -84,3 +84,59 @@ def test_scores_sum_to_one(spark, small):
     for r in evaluation.score_images(spark, small).collect():
         assert len(r["log_probs"]) == 257
         assert sum(math.exp(x) for x in r["log_probs"]) == pytest.approx(1.0, abs=1e-9)
+
+
+def test_scores_match_a_loop_implementation(spark, small):
+    """Rebuild three files' scores from the raw tables with plain loops."""
+    import numpy as np
+
+    from imgtune.functions import codec
+    from tests.test_network import naive_conv, naive_pool
+
+    layers = sorted((r.asDict() for r in spark.read.parquet(f"{small}/net_layers.parquet").collect()),
+                    key=lambda r: r["position"])
+    snap = (spark.read.parquet(f"{small}/snapshots.parquet")
+            .where("run = '20261104_153012' AND iteration = 2602 AND kind = 'model'")
+            .dropDuplicates(["layer", "unit"]).collect())
+    weights = {}
+    for r in snap:
+        weights.setdefault(r["layer"], {})[r["unit"]] = (np.array(r["weight"], dtype=np.float64),
+                                                        float(r["bias"]), list(r["shape"]))
+    scored = {r["path"]: r["log_probs"] for r in evaluation.score_images(spark, small).collect()}
+    files = spark.read.parquet(f"{small}/image_files.parquet").collect()
+    latest = {}
+    for f in files:
+        key = (f["modification_time"], bytes(f["content"]))
+        if f["path"] not in latest or key > latest[f["path"]]:
+            latest[f["path"]] = key
+    checked = 0
+    for path in sorted(scored)[:3]:
+        img = codec.decode(latest[path][1])
+        bgr = img.pixels if img.channels >= 3 else np.repeat(img.pixels, 3, axis=2)
+        x = np.zeros((1, 3, 32, 32))
+        for c, mean in enumerate((104.0, 117.0, 123.0)):
+            for y in range(32):
+                for xx in range(32):
+                    x[0, c, y, xx] = float(bgr[y * img.height // 32, xx * img.width // 32, c]) - mean
+        last_linear = max(r["position"] for r in layers if r["kind"] == "linear")
+        for r in layers[1:]:
+            name = "fc8_caltech256" if r["position"] == last_linear else r["layer"]
+            if r["kind"] == "convolution":
+                units = weights[name]
+                w = np.stack([units[u][0].reshape(units[u][2][1:]) for u in sorted(units)])
+                b = np.array([units[u][1] for u in sorted(units)])
+                x = naive_conv(x, w, b, 1, 1)
+            elif r["kind"] == "relu":
+                x = np.maximum(x, 0)
+            elif r["kind"] == "max_pool":
+                x = naive_pool(x, 2)
+            elif r["kind"] == "flatten":
+                x = x.reshape(1, -1)
+            elif r["kind"] == "linear":
+                units = weights[name]
+                x = np.array([[units[u][0] @ x[0] + units[u][1] for u in sorted(units)]])
+            elif r["kind"] == "softmax":
+                x = x - x.max() - np.log(np.exp(x - x.max()).sum())
+        assert np.allclose(x[0], scored[path], atol=1e-9)
+        checked += 1
+    assert checked == 3

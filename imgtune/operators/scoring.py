@@ -48,3 +48,34 @@ def apply_network(df: DataFrame, network: Network, params: dict, values: str = "
     drop = (values, "shape") if drop_values else ()
     drop = tuple(c for c in drop if c in df.columns)
     return map_batches(df, compute, [field], drop=drop)
+
+
+def apply_networks(df: DataFrame, network: Network, models: list, outputs: list[str],
+                   values: str = "values", drop_values: bool = True) -> DataFrame:
+    """Score every row with several models in one pass; one array<double> column per model.
+
+    ``models`` are weight dicts of the same network and ``outputs`` their
+    column names. The rows are read and converted once for all models.
+    """
+    if len(models) != len(outputs):
+        raise ValueError("one output column per model")
+    spark = df.sparkSession
+    shared = spark.sparkContext.broadcast(models)
+    width = network.channels * network.side * network.side
+    shape = (network.channels, network.side, network.side)
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        x = fixed_rows(batch.column(batch.schema.get_field_index(values)), width).reshape((-1,) + shape)
+        out = {}
+        for name, params in zip(outputs, shared.value):
+            if len(x) == 0:
+                out[name] = pa.array([], type=pa.list_(pa.float64()))
+                continue
+            y, _ = network.forward(params, x)
+            out[name] = matrix_list_array(y.reshape(len(x), -1), pa.float64())
+        return out
+
+    fields = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in outputs]
+    drop = (values, "shape") if drop_values else ()
+    drop = tuple(c for c in drop if c in df.columns)
+    return map_batches(df, compute, fields, drop=drop)

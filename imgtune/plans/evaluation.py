@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imgtune.functions.hashing import unit_hash
-from imgtune.functions.ranking import label_score, predicted_class
+from imgtune.functions.ranking import label_rank, label_score, predicted_class
 from imgtune.operators import metrics
 from imgtune.operators.network import Network, collect_params, load_network
-from imgtune.operators.scoring import apply_network
+from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
@@ -184,8 +184,7 @@ def compare_models(spark: SparkSession, root: str, a=(DEFAULT_RUN, DEFAULT_ITERA
     _, params_a = snapshot_params(spark, root, network, a[0], a[1])
     _, params_b = snapshot_params(spark, root, network, b[0], b[1])
     tensors = prepared_files(spark, root, network)
-    both = apply_network(tensors, network, params_a, output="lp_a", drop_values=False)
-    both = apply_network(both, network, params_b, output="lp_b")
+    both = apply_networks(tensors, network, [params_a, params_b], ["lp_a", "lp_b"])
     flags = both.select(
         (predicted_class(F.col("lp_a")) == F.col("label")).alias("ra"),
         (predicted_class(F.col("lp_b")) == F.col("label")).alias("rb"),
@@ -254,29 +253,43 @@ def extract_features(spark: SparkSession, root: str, until: str = "relu7",
 def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
     """Accuracy and loss of every committed end-of-epoch snapshot of a run.
 
-    The tensors are decoded once and cached; each snapshot is then one
-    scoring pass over the cache.
+    All snapshots score the decoded files in one pass, and one aggregation
+    gives every snapshot's metrics. The snapshots of one run are few (one
+    per epoch); each is a model-sized broadcast.
     """
     network = network_of(spark, root)
     snapshots = read_table(spark, root, "snapshots").where(F.col("run") == run)
     states = ck.commits(read_table(spark, root, "snapshot_states").where(F.col("run") == run))
     done = (ck.complete_snapshots(snapshots, states, network)
             .select("iteration", "epoch").orderBy("iteration").collect())
-    tensors = prepared_files(spark, root, network).persist()
-    try:
-        results = []
-        for row in done:
-            params = collect_params(ck.snapshot_rows(snapshots, run, row["iteration"]), network)
-            scored = apply_network(tensors, network, params, drop_values=False)
-            ranked = metrics.with_rank(scored)
-            stats = ranked.agg(
-                F.count("*").alias("total"),
-                F.avg((F.col("rank") <= 1).cast("double")).alias("top1"),
-                F.avg((F.col("rank") <= 5).cast("double")).alias("top5"),
-                F.avg(-label_score(F.col("log_probs"), F.col("label"))).alias("loss")).collect()[0]
-            results.append((int(row["epoch"]), int(row["iteration"]), int(stats["total"]),
-                            stats["top1"], stats["top5"], stats["loss"]))
-    finally:
-        tensors.unpersist()
-    return spark.createDataFrame(
-        results, "epoch int, iteration long, total long, top1 double, top5 double, loss double")
+    if not done:
+        return spark.createDataFrame(
+            [], "epoch int, iteration long, total long, top1 double, top5 double, loss double")
+    models = [collect_params(ck.snapshot_rows(snapshots, run, row["iteration"]), network) for row in done]
+    names = [f"lp{i}" for i in range(len(done))]
+    scored = apply_networks(prepared_files(spark, root, network), network, models, names)
+    keys = [{"epoch": int(r["epoch"]), "iteration": int(r["iteration"])} for r in done]
+    return snapshot_metrics(scored, names, keys).select(
+        F.col("epoch").cast("int"), F.col("iteration").cast("long"), "total", "top1", "top5", "loss")
+
+
+def snapshot_metrics(scored: DataFrame, columns: list[str], keys: list[dict]) -> DataFrame:
+    """One row per scored column: its key fields, total, top1, top5 and loss.
+
+    ``keys`` holds each column's identifying fields (such as epoch and
+    iteration) as a dict. A single aggregation computes every column's metrics.
+    """
+    aggs = [F.count("*").alias("total")]
+    for c in columns:
+        rank = label_rank(F.col(c), F.col("label"))
+        aggs += [F.avg((rank <= 1).cast("double")).alias(f"{c}_top1"),
+                 F.avg((rank <= 5).cast("double")).alias(f"{c}_top5"),
+                 F.avg(-label_score(F.col(c), F.col("label"))).alias(f"{c}_loss")]
+    stats = scored.agg(*aggs)
+    names = list(keys[0])
+    rows = F.explode(F.array(*[
+        F.struct(*[F.lit(key[n]).alias(n) for n in names],
+                 F.col(f"{c}_top1").alias("top1"), F.col(f"{c}_top5").alias("top5"),
+                 F.col(f"{c}_loss").alias("loss")) for c, key in zip(columns, keys)]))
+    return (stats.select("total", rows.alias("m"))
+            .select(*[F.col(f"m.{n}").alias(n) for n in names], "total", "m.top1", "m.top5", "m.loss"))

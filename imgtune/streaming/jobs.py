@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
-from imgtune.operators import metrics
 from imgtune.operators.network import Network, collect_params
-from imgtune.operators.scoring import apply_network
+from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import CLEAN_COLUMNS, inspect_files
 from imgtune.plans.evaluation import (DEFAULT_ITERATION, DEFAULT_RUN, network_of,
-                                      prepared_files, snapshot_params)
+                                      prepared_files, snapshot_metrics, snapshot_params)
 from imgtune.plans.logs import append_scalars
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
@@ -200,7 +199,7 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
 
     Commit rows already in the table (repeats, replays) are skipped, so every
     committed, complete snapshot is evaluated exactly once. Each micro-batch
-    decodes the valid files once and scores every new snapshot on them.
+    decodes the valid files once and scores all its new snapshots in one pass.
     """
     out = output_dir or scratch_path(spark, "stream-snapshots")
     quality = f"{out}/quality"
@@ -219,23 +218,16 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
         todo = complete.select("run", "iteration", "epoch").collect()
         if not todo:
             return
-        tensors = prepared_files(session, root, network).persist()
-        try:
-            rows = []
-            for snap in todo:
-                params = collect_params(ck.snapshot_rows(snapshots, snap["run"], snap["iteration"]),
-                                        network)
-                scored = apply_network(tensors, network, params, drop_values=False)
-                stats = metrics.with_rank(scored).agg(
-                    F.count("*").alias("total"),
-                    F.avg((F.col("rank") <= 1).cast("double")).alias("top1"),
-                    F.avg((F.col("rank") <= 5).cast("double")).alias("top5")).collect()[0]
-                rows.append((snap["run"], int(snap["iteration"]), snap["epoch"],
-                             int(stats["total"]), stats["top1"], stats["top5"]))
-        finally:
-            tensors.unpersist()
-        (session.createDataFrame(rows, "run string, iteration long, epoch int, total long, "
-                                       "top1 double, top5 double")
+        # Every new snapshot of the micro-batch scores the decoded files in one pass.
+        models = [collect_params(ck.snapshot_rows(snapshots, snap["run"], snap["iteration"]), network)
+                  for snap in todo]
+        names = [f"lp{i}" for i in range(len(todo))]
+        scored = apply_networks(prepared_files(session, root, network), network, models, names)
+        keys = [{"run": snap["run"], "iteration": int(snap["iteration"]), "epoch": snap["epoch"]}
+                for snap in todo]
+        (snapshot_metrics(scored, names, keys)
+         .select("run", F.col("iteration").cast("long"), F.col("epoch").cast("int"),
+                 "total", "top1", "top5")
          .write.mode("append").parquet(quality))
 
     _run(states, process, f"{out}/checkpoint")

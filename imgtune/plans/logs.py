@@ -47,15 +47,11 @@ def append_scalars(spark: SparkSession, rows: DataFrame, log_dir: str) -> int:
     fresh = rows.select("app_name", "phase", "attempt", "tag", "step", "value",
                         "wall_time").dropDuplicates(LOG_KEY)
     if path_exists(spark, log_dir):
-        # (app_name, phase) pairs of one batch: runs times two phases.
-        touched = fresh.select("app_name", "phase").distinct().collect()
-        if not touched:
-            return 0
-        cond = None
-        for r in touched:
-            c = (F.col("app_name") == r["app_name"]) & (F.col("phase") == r["phase"])
-            cond = c if cond is None else (cond | c)
-        stored = spark.read.parquet(log_dir).where(cond).select(*LOG_KEY)
+        # The semi-join on the partition columns lets dynamic partition pruning
+        # read only the (app_name, phase) folders this batch touches.
+        touched = fresh.select("app_name", "phase").distinct()
+        stored = (spark.read.parquet(log_dir).select(*LOG_KEY)
+                  .join(touched, ["app_name", "phase"], "left_semi"))
         fresh = fresh.join(stored, LOG_KEY, "left_anti")
     fresh = fresh.persist()
     try:

@@ -57,11 +57,9 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, key, order=()
     if not path_exists(spark, path):
         merged = incoming
     else:
-        # The touched buckets are at most ``buckets`` small integers.
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*columns)
+        # Dynamic partition pruning reads only the buckets the new rows touch.
+        touched = incoming.select(BUCKET).distinct()
+        stored = spark.read.parquet(path).select(*columns).join(touched, BUCKET, "left_semi")
         merged = latest_versions(stored.unionByName(incoming).drop(BUCKET), key=keys,
                                  order=tuple(order), carry=tuple(carry))
         merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))

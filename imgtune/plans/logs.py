@@ -133,18 +133,36 @@ def validation_curve(spark: SparkSession, root: str) -> DataFrame:
         pick("Top5Accuracy").alias("top5"))
 
 
-def epoch_of_steps(train: DataFrame, validation_steps: DataFrame) -> DataFrame:
+STEP_BUCKET = 1 << 16
+
+
+def epoch_of_steps(train: DataFrame, validation_steps: DataFrame, width: int = STEP_BUCKET) -> DataFrame:
     """Attach ``epoch``: 1 + the number of the run's validation steps below the step.
 
-    The boundaries table has one row per run holding its sorted validation
-    steps (one per epoch); Spark picks the join strategy from its size.
+    Steps fall into buckets of ``width`` consecutive steps. Each (run, bucket)
+    gets the number of the run's validation steps in earlier buckets (a
+    window over a run's buckets, a few per run). Inside a bucket, a running
+    count over its training rows and validation steps, ordered by step with
+    training rows first, adds the validation steps below each training step.
+    No run is gathered in one place, however many steps it logged.
     """
-    bounds = validation_steps.groupBy("app_name").agg(
-        F.sort_array(F.collect_set("step")).alias("_vs"))
-    joined = train.join(bounds, "app_name", "left")
-    below = F.size(F.filter(F.coalesce("_vs", F.array().cast("array<bigint>")),
-                            lambda v: v < F.col("step")))
-    return joined.withColumn("epoch", (below + 1).cast("int")).drop("_vs")
+    bucket = F.floor(F.col("step") / width)
+    v = validation_steps.select("app_name", "step").distinct().withColumn("_b", bucket)
+    rows = train.withColumn("_b", bucket)
+    per_bucket = v.groupBy("app_name", "_b").agg(F.count("*").alias("_n"))
+    buckets = (rows.select("app_name", "_b").unionByName(v.select("app_name", "_b")).distinct()
+               .join(per_bucket, ["app_name", "_b"], "left").fillna(0, ["_n"]))
+    earlier = Window.partitionBy("app_name").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = buckets.select("app_name", "_b",
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    marks = v.withColumn("_v", F.lit(1))
+    both = rows.withColumn("_v", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    inside = (Window.partitionBy("app_name", "_b").orderBy("step", "_v")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    counted = both.withColumn("_below", F.sum("_v").over(inside)).where(F.col("_v") == 0)
+    return (counted.join(offsets, ["app_name", "_b"])
+            .withColumn("epoch", (F.col("_before") + F.col("_below") + 1).cast("int"))
+            .drop("_b", "_v", "_below", "_before"))
 
 
 def epoch_loss_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -43,3 +43,17 @@ def test_log_store_split_batches(spark, medium, scratch):
     logs.append_scalars(spark, rows.where(F.col("step") % 2 == 1), scratch)
     logs.append_scalars(spark, rows, scratch)
     assert spark.read.parquet(scratch).count() == rows.dropDuplicates(logs.LOG_KEY).count()
+
+
+def test_epochs_across_step_buckets(spark):
+    from imgtune.plans.logs import epoch_of_steps
+    train = spark.createDataFrame([("a", s) for s in (1, 5, 6, 9, 10, 11, 25, 26, 40)] + [("b", 3)],
+                                  "app_name string, step long")
+    vals = spark.createDataFrame([("a", 5), ("a", 10), ("a", 12), ("a", 30), ("c", 1)],
+                                 "app_name string, step long")
+    got = {(r["app_name"], r["step"]): r["epoch"] for r in epoch_of_steps(train, vals, width=4).collect()}
+    want = {}
+    for app, step in [("a", s) for s in (1, 5, 6, 9, 10, 11, 25, 26, 40)] + [("b", 3)]:
+        below = sum(1 for a, v in [("a", 5), ("a", 10), ("a", 12), ("a", 30)] if a == app and v < step)
+        want[(app, step)] = below + 1
+    assert got == want

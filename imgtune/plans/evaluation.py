@@ -25,6 +25,7 @@ from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
+from imgtune.sources.files import list_folder
 from imgtune.sources.tables import read_table
 
 # The fine-tuning run whose snapshots the reports score by default.
@@ -293,3 +294,24 @@ def snapshot_metrics(scored: DataFrame, columns: list[str], keys: list[dict]) ->
                  F.col(f"{c}_loss").alias("loss")) for c, key in zip(columns, keys)]))
     return (stats.select("total", rows.alias("m"))
             .select(*[F.col(f"m.{n}").alias(n) for n in names], "total", "m.top1", "m.top5", "m.loss"))
+
+
+def evaluate_folder(spark: SparkSession, folder: str, snapshot_store: str, net_layers: str,
+                    run: str, iteration: int | None = None, method: str = "bilinear",
+                    class_num: int = 257, glob: str | None = None) -> DataFrame:
+    """The evaluation job over a folder tree of image files and a snapshot store.
+
+    Files are listed recursively with Spark's ``binaryFile`` source and must
+    pass the same rules as landed files; the model is the given iteration of
+    ``run`` in the store written by a training job, or its latest complete
+    snapshot. ``net_layers`` is the path of the network's layer table.
+    Returns top-1 and top-5 accuracy.
+    """
+    network = load_network(spark.read.parquet(net_layers), class_num)
+    snapshots, states = ck.read_store(spark, snapshot_store)
+    chosen = ck.resolve_snapshot(snapshots, states, network, run, iteration)["iteration"]
+    params = collect_params(ck.snapshot_rows(snapshots, run, chosen), network)
+    files = list_folder(spark, folder, glob, with_content=True)
+    valid = valid_files(files, outputs=("prepared",), side=network.side, method=method)
+    scored = apply_network(valid.select("path", "label", "values"), network, params)
+    return metrics.top_k_accuracy(scored, (1, 5)).select("metric", "correct", "total", "accuracy")

@@ -140,3 +140,21 @@ def test_scores_match_a_loop_implementation(spark, small):
         assert np.allclose(x[0], scored[path], atol=1e-9)
         checked += 1
     assert checked == 3
+
+
+def test_folder_evaluation_equals_table_evaluation(spark, small, tmp_path, scratch):
+    from imgtune.plans import ingest, models
+    clean = ingest.ingest_image_files_job(spark, small, scratch + "-ingest")
+    files = spark.read.parquet(f"{scratch}-ingest/files").where("status = 'clean'").collect()
+    assert len(files) == clean.count()
+    for r in files:
+        folder, name = r["path"].rsplit("/", 2)[-2:]
+        target = tmp_path / "images" / folder
+        target.mkdir(parents=True, exist_ok=True)
+        (target / name).write_bytes(bytes(r["content"]))
+    store = scratch + "-store"
+    models.save_checkpoint(spark, small, store, source=("20261104_153012", 2602), target_run="best")
+    got = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_folder(
+        spark, str(tmp_path / "images"), store, f"{small}/net_layers.parquet", "best").collect()}
+    want = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_model_job(spark, small).collect()}
+    assert got == want

@@ -31,7 +31,7 @@ from imgtune.plans.evaluation import (DEFAULT_ITERATION, DEFAULT_RUN, network_of
 from imgtune.plans.logs import append_scalars
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
-from imgtune.sources.store import is_file, path_exists, read_store, upsert_latest
+from imgtune.sources.store import DEFAULT_BUCKETS, is_file, path_exists, read_store, upsert_latest
 from imgtune.sources.tables import SCHEMAS, table_path
 
 
@@ -77,7 +77,8 @@ def _score_rows(rows: DataFrame, network: Network, params: dict) -> DataFrame:
 
 
 def landing_batch(batch: DataFrame, batch_id: int, out: str, network: Network | None = None,
-                  params: dict | None = None, method: str = "bilinear") -> None:
+                  params: dict | None = None, method: str = "bilinear",
+                  buckets: int = DEFAULT_BUCKETS) -> None:
     """Validate (and score) one micro-batch of landed files and upsert it by path.
 
     Rejected latest versions of the batch are written to the quarantine under
@@ -93,7 +94,7 @@ def landing_batch(batch: DataFrame, batch_id: int, out: str, network: Network |
     rows = rows.drop("mode").persist()
     try:
         upsert_latest(spark, rows, f"{out}/current", key="path",
-                      order=("modification_time", "content"))
+                      order=("modification_time", "content"), buckets=buckets)
         (rows.where(F.col("reason").isNotNull()).select("path", "modification_time", "reason")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
     finally:
@@ -105,11 +106,16 @@ def current_versions(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_ingest_job(spark: SparkSession, root: str, output_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest the landing zone as a stream; returns the clean table (valid latest versions)."""
+                      max_files_per_trigger: int | None = None,
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Ingest the landing zone as a stream; returns the clean table (valid latest versions).
+
+    ``buckets`` splits the current-version table by a hash of the path; size
+    it to about 1 GB of files per bucket.
+    """
     out = output_dir or scratch_path(spark, "stream-ingest")
     files = stream_table(spark, root, "image_files", max_files_per_trigger)
-    _run(files, lambda df, bid: landing_batch(df, bid, out), f"{out}/checkpoint")
+    _run(files, lambda df, bid: landing_batch(df, bid, out, buckets=buckets), f"{out}/checkpoint")
     return current_versions(spark, out).where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
@@ -120,13 +126,14 @@ def quarantine_of(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_score_job(spark: SparkSession, root: str, output_dir: str | None = None,
                      run: str = DEFAULT_RUN, iteration: int | None = None,
-                     method: str = "bilinear", max_files_per_trigger: int | None = None) -> DataFrame:
+                     method: str = "bilinear", max_files_per_trigger: int | None = None,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Score images as they land; one prediction per path, from its latest valid version."""
     out = output_dir or scratch_path(spark, "stream-score")
     network = network_of(spark, root)
     _, params = snapshot_params(spark, root, network, run, iteration, require_commit=True)
     files = stream_table(spark, root, "image_files", max_files_per_trigger)
-    _run(files, lambda df, bid: landing_batch(df, bid, out, network, params, method),
+    _run(files, lambda df, bid: landing_batch(df, bid, out, network, params, method, buckets),
          f"{out}/checkpoint")
     return (current_versions(spark, out).where(F.col("reason").isNull())
             .select("path", "label", "predicted", "score", "modification_time"))
@@ -134,13 +141,14 @@ def stream_score_job(spark: SparkSession, root: str, output_dir: str | None = No
 
 def stream_running_accuracy(spark: SparkSession, root: str, output_dir: str | None = None,
                             run: str = DEFAULT_RUN, iteration: int = DEFAULT_ITERATION,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Top-1 accuracy per month of modification time (UTC) over the latest valid versions."""
     out = output_dir or scratch_path(spark, "stream-accuracy")
     network = network_of(spark, root)
     _, params = snapshot_params(spark, root, network, run, iteration)
     files = stream_table(spark, root, "image_files", max_files_per_trigger)
-    _run(files, lambda df, bid: landing_batch(df, bid, out, network, params, "nearest"),
+    _run(files, lambda df, bid: landing_batch(df, bid, out, network, params, "nearest", buckets),
          f"{out}/checkpoint")
     current = current_versions(spark, out).where(F.col("reason").isNull())
     month = F.date_format(F.to_utc_timestamp("modification_time", spark.conf.get(

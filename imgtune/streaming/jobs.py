@@ -124,6 +124,22 @@ def quarantine_of(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def stream_quarantine_report(spark: SparkSession, root: str, output_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files the streaming ingest rejected, per micro-batch and reason.
+
+    Runs (or continues) the ingest stream, then counts its quarantine: one
+    row per (batch, reason) with the files and the newest modification time
+    among them, to watch the quality of each drop as it lands.
+    """
+    out = output_dir or scratch_path(spark, "stream-ingest")
+    stream_ingest_job(spark, root, out, max_files_per_trigger)
+    if not path_exists(spark, f"{out}/quarantine"):
+        return spark.createDataFrame([], "batch long, reason string, files long, newest timestamp")
+    return (quarantine_of(spark, out).groupBy(F.col("batch").cast("long").alias("batch"), "reason")
+            .agg(F.count("*").alias("files"), F.max("modification_time").alias("newest")))
+
+
 def stream_score_job(spark: SparkSession, root: str, output_dir: str | None = None,
                      run: str = DEFAULT_RUN, iteration: int | None = None,
                      method: str = "bilinear", max_files_per_trigger: int | None = None,

@@ -123,3 +123,12 @@ def test_snapshot_stream_evaluates_each_commit_once(spark, medium, tmp_path, scr
     top1 = {r["metric"]: r for r in evaluation.evaluate_model(spark, medium).collect()}["top1"]
     latest = {(r["run"], r["iteration"]): r for r in again.collect()}[("20261104_153012", 2602)]
     assert latest["total"] == top1["total"] and abs(latest["top1"] - top1["accuracy"]) < 1e-12
+
+
+def test_quarantine_report_counts_rejects(spark, medium, tmp_path, scratch):
+    tables = str(tmp_path / "tables")
+    landing_copy(spark, medium, tables, 3)
+    report = jobs.stream_quarantine_report(spark, tables, scratch, max_files_per_trigger=1).collect()
+    assert report and len({r["batch"] for r in report}) >= 1
+    total = sum(r["files"] for r in report)
+    assert total >= ingest.invalid_image_files(spark, medium).count()

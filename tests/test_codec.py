@@ -203,3 +203,30 @@ def test_bmp_variants_agree_with_spark_image_source(spark, tmp_path):
         mine = codec.decode(cases[os.path.basename(row["path"])])
         assert (row["height"], row["n_channels"]) == (mine.height, mine.channels)
         assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]
+
+
+def _interlaced_png(rgb: np.ndarray) -> bytes:
+    """An Adam7-interlaced 8-bit colour PNG of ``rgb`` (h, w, 3)."""
+    h, w, _ = rgb.shape
+    body = b""
+    for r0, c0, dr, dc in codec.ADAM7_PASSES:
+        sub = rgb[r0::dr, c0::dc]
+        if sub.shape[0] == 0 or sub.shape[1] == 0:
+            continue
+        body += b"".join(b"\x00" + row.astype(np.uint8).tobytes() for row in sub)
+    return (codec.PNG_SIGNATURE + _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 1))
+            + _chunk(b"IDAT", zlib.compress(body)) + _chunk(b"IEND", b""))
+
+
+def test_interlaced_png_agrees_with_spark_image_source(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    cases = {f"i{h}x{w}.png": _interlaced_png(rng.integers(0, 256, (h, w, 3)))
+             for h, w in [(1, 1), (3, 5), (9, 13), (16, 8)]}
+    for name, blob in cases.items():
+        (tmp_path / name).write_bytes(blob)
+    rows = read_image_folder(spark, str(tmp_path)).collect()
+    assert len(rows) == len(cases)
+    for row in rows:
+        mine = codec.decode(cases[os.path.basename(row["path"])])
+        assert (row["height"], row["width"], row["n_channels"]) == (mine.height, mine.width, mine.channels)
+        assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]

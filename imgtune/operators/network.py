@@ -19,7 +19,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,11 +173,6 @@ def dropout_mask(seeds: np.ndarray, layer_index: int, shape, rate: float) -> np.
     return masks
 
 
-def row_seed(seed: int, step: int, row_id: str) -> int:
-    """A 64-bit seed for one row's dropout at one training step."""
-    return xxhash.xxh64_intdigest(f"{seed}:{step}:{row_id}")
-
-
 # ---------------------------------------------------------------- layer lists
 
 def network_from_rows(rows: list[dict], class_num: int | None = 257,

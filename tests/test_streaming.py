@@ -132,3 +132,21 @@ def test_quarantine_report_counts_rejects(spark, medium, tmp_path, scratch):
     assert report and len({r["batch"] for r in report}) >= 1
     total = sum(r["files"] for r in report)
     assert total >= ingest.invalid_image_files(spark, medium).count()
+
+
+def test_months_are_utc_whatever_the_session_zone(spark, medium, tmp_path, scratch):
+    import collections
+    tables = str(tmp_path / "tables")
+    landing_copy(spark, medium, tables, 1)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        months = {r["month"]: r["files"] for r in jobs.stream_running_accuracy(spark, tables, scratch).collect()}
+        clean = ingest.ingest_image_files_job(spark, medium, scratch + "-batch").select(
+            F.unix_micros("modification_time").alias("us")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    import datetime as dt
+    want = collections.Counter(
+        (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["us"])).strftime("%Y-%m") for r in clean)
+    assert months == dict(want)

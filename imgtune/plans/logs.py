@@ -91,6 +91,20 @@ def read_scalar(spark: SparkSession, root: str, phase: str | None = None,
     return resolve(scalars).select("app_name", "phase", "tag", "step", "attempt", "value")
 
 
+def read_scalar_store(spark: SparkSession, log_dir: str, app_name: str | None = None,
+                      phase: str | None = None, tag: str | None = None) -> DataFrame:
+    """One resolved series from a log store written by a training job.
+
+    Filters on app_name and phase prune the store's partition folders.
+    Returns step, attempt and value per (app_name, phase, tag, step).
+    """
+    scalars = read_log_store(spark, log_dir)
+    for column, value in (("app_name", app_name), ("phase", phase), ("tag", tag)):
+        if value is not None:
+            scalars = scalars.where(F.col(column) == value)
+    return resolve(scalars).select("app_name", "phase", "tag", "step", "attempt", "value")
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """One line per run: restarts, steps, validated epochs, divergences, best accuracy."""
     raw = read_table(spark, root, "train_scalars")

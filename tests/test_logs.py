@@ -57,3 +57,17 @@ def test_epochs_across_step_buckets(spark):
         below = sum(1 for a, v in [("a", 5), ("a", 10), ("a", 12), ("a", 30)] if a == app and v < step)
         want[(app, step)] = below + 1
     assert got == want
+
+
+def test_read_scalar_store_prunes_and_resolves(spark, medium, scratch):
+    rows = spark.read.parquet(f"{medium}/train_scalars.parquet")
+    logs.append_scalars(spark, rows, scratch)
+    series = logs.read_scalar_store(spark, scratch, "vgg-ft-p000-r1", "train", "Loss")
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(app_name" in plan
+    want = logs.read_scalar(spark, medium, "train", "Loss").where("app_name = 'vgg-ft-p000-r1'")
+
+    def rows(df):
+        return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in df.collect())
+
+    assert rows(series) == rows(want)

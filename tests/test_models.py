@@ -82,3 +82,11 @@ def test_driver_weights_equal_tables(spark, small):
     for name in network.shapes():
         assert np.array_equal(from_table[name][0], on_driver[name][0])
         assert np.array_equal(from_table[name][1], on_driver[name][1])
+
+
+def test_transfer_can_require_every_layer(spark, small):
+    network = network_of(spark, small)
+    merged, _, _ = W.transfer_weights(W.init_weights(spark, network),
+                                      spark.read.parquet(f"{small}/pretrained_weights.parquet"), match_all=True)
+    with pytest.raises(Exception, match="fc8_caltech256"):
+        merged.collect()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from imgtune.functions.hashing import unit_hash
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
 from imgtune.operators import metrics
+from imgtune.operators.images import decode_images
 from imgtune.operators.network import Network, collect_params, load_network
 from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
@@ -315,3 +316,23 @@ def evaluate_folder(spark: SparkSession, folder: str, snapshot_store: str, net_l
     valid = valid_files(files, outputs=("prepared",), side=network.side, method=method)
     scored = apply_network(valid.select("path", "label", "values"), network, params)
     return metrics.top_k_accuracy(scored, (1, 5)).select("metric", "correct", "total", "accuracy")
+
+
+def evaluate_ingested(spark: SparkSession, ingest_dir: str, root: str, run: str = DEFAULT_RUN,
+                      iteration: int | None = None, method: str = "bilinear") -> DataFrame:
+    """The evaluation job over the clean table an ingest run wrote.
+
+    The ingest has already picked one valid version per path, so scoring is
+    a narrow plan: a scan pruned to the clean partition, the decode and the
+    network in one stage, and the metric aggregation. Evaluating repeatedly
+    at scale this way pays the landing zone's deduplication shuffle once.
+    The model comes from the snapshot tables of ``root``.
+    """
+    network = network_of(spark, root)
+    _, params = snapshot_params(spark, root, network, run, iteration, require_commit=True)
+    clean = (spark.read.parquet(f"{ingest_dir}/files").where(F.col("status") == "clean")
+             .select("path", "label", "content"))
+    tensors = decode_images(clean, outputs=("prepared",), side=network.side, method=method,
+                            drop_content=True).select("path", "label", "values")
+    scored = apply_network(tensors, network, params)
+    return metrics.top_k_accuracy(scored, (1, 5)).select("metric", "correct", "total", "accuracy")

@@ -158,3 +158,14 @@ def test_folder_evaluation_equals_table_evaluation(spark, small, tmp_path, scrat
         spark, str(tmp_path / "images"), store, f"{small}/net_layers.parquet", "best").collect()}
     want = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_model_job(spark, small).collect()}
     assert got == want
+
+
+def test_evaluating_the_ingested_table_needs_no_shuffle(spark, small, scratch):
+    from imgtune.plans import ingest
+    ingest.ingest_image_files_job(spark, small, scratch)
+    result = evaluation.evaluate_ingested(spark, scratch, small)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan  # only the final single-partition merge of counts
+    got = {r["metric"]: tuple(r)[1:] for r in result.collect()}
+    want = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_model_job(spark, small).collect()}
+    assert got == want

@@ -55,6 +55,8 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, key, order=()
     incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
 
     if not path_exists(spark, path):
+        if incoming.isEmpty():
+            return
         merged = incoming
     else:
         # Dynamic partition pruning reads only the buckets the new rows touch.

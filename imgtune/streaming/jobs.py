@@ -101,7 +101,15 @@ def landing_batch(batch: DataFrame, batch_id: int, out: str, network: Network |
         rows.unpersist()
 
 
+CURRENT_SCHEMA = ("path string, modification_time timestamp, length long, content binary, "
+                  "label int, height int, width int, n_channels int, reason string, "
+                  "predicted int, score double, rank int")
+
+
 def current_versions(spark: SparkSession, out: str) -> DataFrame:
+    """The current-version table of a landing stream; empty before any file landed."""
+    if not path_exists(spark, f"{out}/current"):
+        return spark.createDataFrame([], CURRENT_SCHEMA)
     return read_store(spark, f"{out}/current")
 
 
@@ -121,6 +129,8 @@ def stream_ingest_job(spark: SparkSession, root: str, output_dir: str | None = N
 
 def quarantine_of(spark: SparkSession, out: str) -> DataFrame:
     """All rejects appended by the stream, one row per path and batch."""
+    if not path_exists(spark, f"{out}/quarantine"):
+        return spark.createDataFrame([], "path string, modification_time timestamp, reason string, batch long")
     return spark.read.parquet(f"{out}/quarantine")
 
 

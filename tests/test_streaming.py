@@ -150,3 +150,13 @@ def test_months_are_utc_whatever_the_session_zone(spark, medium, tmp_path, scrat
     want = collections.Counter(
         (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["us"])).strftime("%Y-%m") for r in clean)
     assert months == dict(want)
+
+
+def test_streams_over_an_empty_landing_zone(spark, medium, tmp_path, scratch):
+    from imgtune.sources.tables import IMAGE_FILES, TRAIN_SCALARS
+    tables = tmp_path / "tables"
+    for name, schema in (("image_files", IMAGE_FILES), ("train_scalars", TRAIN_SCALARS)):
+        spark.createDataFrame([], schema).write.parquet(str(tables / f"{name}.parquet"))
+    assert jobs.stream_ingest_job(spark, str(tables), scratch).count() == 0
+    assert jobs.stream_quarantine_report(spark, str(tables), scratch).count() == 0
+    assert jobs.stream_loss_monitor(spark, str(tables), scratch + "-loss").count() == 0

@@ -121,7 +121,7 @@ def test_agrees_with_spark_image_source(spark, medium, tmp_path):
         name = f"img{i:05d}.png"
         (folder / name).write_bytes(bytes(r["content"]))
         ours[name] = codec.decode(bytes(r["content"]))
-    theirs = read_image_folder(spark, str(folder)).collect()
+    theirs = read_image_folder(spark, str(folder), on_error="mark").collect()
     assert len(theirs) == len(rows)
     checked = 0
     for t in theirs:
@@ -230,3 +230,16 @@ def test_interlaced_png_agrees_with_spark_image_source(spark, tmp_path):
         mine = codec.decode(cases[os.path.basename(row["path"])])
         assert (row["height"], row["width"], row["n_channels"]) == (mine.height, mine.width, mine.channels)
         assert bytes(row["data"]) == codec.interleaved_bytes(mine), row["path"]
+
+
+def test_folder_read_fails_or_drops_undecodable_files(spark, tmp_path):
+    (tmp_path / "good.png").write_bytes(make_png(np.full((2, 2, 3), 5), 2))
+    # A made-up broken file for the test.
+    (tmp_path / "broken.png").write_bytes(b"this is not an image")
+    with pytest.raises(Exception, match="broken.png"):
+        read_image_folder(spark, str(tmp_path)).collect()
+    kept = read_image_folder(spark, str(tmp_path), on_error="drop").collect()
+    assert [os.path.basename(r["path"]) for r in kept] == ["good.png"]
+    marked = {os.path.basename(r["path"]): r["height"]
+              for r in read_image_folder(spark, str(tmp_path), on_error="mark").collect()}
+    assert marked == {"good.png": 2, "broken.png": -1}

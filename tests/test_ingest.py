@@ -130,3 +130,31 @@ def test_ingest_from_a_folder_tree(spark, tmp_path, scratch):
     assert bad == {"001_0002.jpg": "undecodable", "001_0003.JPG": "bad_path"}
     only_jpg = ingest.ingest_landing_folder(spark, str(root), scratch + "-glob", glob="*.jpg")
     assert only_jpg.count() == 2 and ingest.read_quarantine(spark, scratch + "-glob").count() == 1
+
+
+def _write_jpeg(spark, path, w, h, rgb):
+    """Write a real JPEG with the JVM's ImageIO (a made-up test image)."""
+    jvm = spark.sparkContext._jvm
+    image = jvm.java.awt.image.BufferedImage(w, h, jvm.java.awt.image.BufferedImage.TYPE_3BYTE_BGR)
+    for y in range(h):
+        for x in range(w):
+            image.setRGB(x, y, rgb)
+    jvm.javax.imageio.ImageIO.write(image, "jpg", jvm.java.io.File(str(path)))
+
+
+def test_jvm_folder_ingest_reads_jpeg(spark, tmp_path, scratch):
+    root = tmp_path / "landing" / "003.fern"
+    root.mkdir(parents=True)
+    _write_jpeg(spark, root / "003_0001.jpg", 12, 9, 0x3264C8)
+    (root / "003_0002.jpg").write_bytes(PNG)
+    (root / "003_0003.jpg").write_bytes(b"not an image")  # made-up broken file
+    (root / "999_0001.jpg").write_bytes(PNG)
+    clean = {r["path"].rsplit("/", 1)[-1]: r for r in
+             ingest.ingest_image_folder(spark, str(tmp_path / "landing"), scratch).collect()}
+    assert set(clean) == {"003_0001.jpg", "003_0002.jpg"}
+    assert (clean["003_0001.jpg"]["height"], clean["003_0001.jpg"]["width"],
+            clean["003_0001.jpg"]["n_channels"], clean["003_0001.jpg"]["label"]) == (9, 12, 3, 3)
+    bad = {r["path"].rsplit("/", 1)[-1]: r["reason"] for r in ingest.read_quarantine(spark, scratch).collect()}
+    assert bad == {"003_0003.jpg": "undecodable", "999_0001.jpg": "bad_label"}
+    png_only = ingest.ingest_landing_folder(spark, str(tmp_path / "landing"), scratch + "-py")
+    assert {r["path"].rsplit("/", 1)[-1] for r in png_only.collect()} == {"003_0002.jpg"}

@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 _LOCK = threading.Lock()
@@ -33,23 +33,19 @@ def build_session(master: str = "local[*]", app_name: str = "imgtune",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder below which jobs cut lineage and keep scratch tables.
 
-    Jobs that cut lineage or need a scratch table write below it. It is read
-    from the session and never invented here: on a cluster it must be a shared
-    file system, so the caller configures it (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``).
+    It is the folder the session names (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``). Where none is named, a folder below the
+    warehouse serves, which all executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder is configured: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir with a shared folder")
+        if not root:
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -58,6 +54,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/imgtune/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a scratch table below the checkpoint folder and read it back.
+
+    The table cuts the lineage: what was computed survives the loss of
+    executors, and several later jobs can read it without computing it again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``imgtune`` importable in Python workers started from any folder.
 

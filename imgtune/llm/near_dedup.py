@@ -119,13 +119,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         F.first("buckets").alias("buckets")), "classes")
 
     entries = classes.select("id", "n", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = stored(entries.join(shared, "bucket", "left_semi")
-                     .withColumn("turn", F.xxhash64("bucket", "id")), "members")
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    members = stored(entries.join(shared, "bucket"), "members")
+    # Classes that share the most are nearest to what a large group has in common: they link best, so they go first.
+    turns = members.groupBy("id").agg((-F.sum("count")).alias("turn"))
+    members = stored(members.drop("count").join(turns, "id"), "members")
     sets = stored(_shingles(docs.select(F.col("doc_id").cast("long"), "text")
                             .join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                             words_per_shingle), "sets")
-    components, centres_each, links = None, 1, None
+    components, centres_each, links, compared = None, 1, None, None
     while not members.isEmpty():
         first = Window.partitionBy("bucket").orderBy("turn", "id")
         centres = (members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= centres_each)
@@ -139,6 +141,10 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         if components is not None:
             near = near.where("component <> centre_component")
         pairs = near.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
         found = stored(_verified(pairs, sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)

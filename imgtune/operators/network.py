@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -276,16 +276,21 @@ def collect_params(weights: DataFrame, network: Network, dtype=np.float64,
     return params
 
 
-def params_to_pandas(params: dict, network: Network) -> pd.DataFrame:
-    rows = []
+def params_to_arrow(params: dict, network: Network) -> pa.Table:
+    """A weight table's rows; Arrow keeps float32 arrays whatever the session's conversion settings."""
+    layer, unit, shapes, weight, bias = [], [], [], [], []
     for name, shape in network.shapes().items():
         w, b = params[name]
-        flat = np.asarray(w, dtype=np.float32).reshape(shape[0], -1)
-        for unit in range(shape[0]):
-            rows.append((name, unit, list(shape), flat[unit], float(b[unit])))
-    return pd.DataFrame(rows, columns=["layer", "unit", "shape", "weight", "bias"])
+        layer += [name] * shape[0]
+        unit += range(shape[0])
+        shapes += [list(shape)] * shape[0]
+        weight += list(np.asarray(w, dtype=np.float32).reshape(shape[0], -1))
+        bias.append(np.asarray(b, dtype=np.float32))
+    return pa.table({"layer": pa.array(layer, pa.string()), "unit": pa.array(unit, pa.int32()),
+                     "shape": pa.array(shapes, pa.list_(pa.int32())), "weight": pa.array(weight, pa.list_(pa.float32())),
+                     "bias": pa.array(np.concatenate(bias), pa.float32())})
 
 
 def params_to_table(spark: SparkSession, params: dict, network: Network) -> DataFrame:
     """A weight table (one row per unit) from driver-side arrays."""
-    return spark.createDataFrame(params_to_pandas(params, network), schema=WEIGHT_SCHEMA)
+    return spark.createDataFrame(params_to_arrow(params, network), schema=WEIGHT_SCHEMA)

@@ -9,6 +9,7 @@ far more often than they are new, so each task remembers the words it met.
 
 Defined results: a null text counts as empty and has no tokens. Strings of the
 file's special tokens become those tokens, as in the ``tokenizers`` library.
+Ids equal that library's for all characters that Unicode has assigned.
 """
 
 from __future__ import annotations

@@ -163,7 +163,8 @@ def identified(text: Column, model: LanguageModel | None, spark: SparkSession) -
 
     @F.arrow_udf("struct<lang_pred: string, score: double, ambiguous: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
-        known, parts = shared.value, []
+        known = shared.value
+        parts = [pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())]))]
         for _, some in text_slices(texts):
             best, score, unsure = known.decode(known.bits(some))
             parts.append(pa.StructArray.from_arrays(

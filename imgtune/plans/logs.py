@@ -57,7 +57,7 @@ def append_scalars(spark: SparkSession, rows: DataFrame, log_dir: str) -> int:
     try:
         n = fresh.count()
         if n:
-            (fresh.repartition("app_name", "phase").write.mode("append")
+            (fresh.hint("rebalance", "app_name", "phase").write.mode("append")
              .partitionBy("app_name", "phase").parquet(log_dir))
     finally:
         fresh.unpersist()
@@ -183,15 +183,14 @@ def epoch_loss_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean training loss and throughput per run and epoch; epochs end at validation steps."""
     res = resolve(read_table(spark, root, "train_scalars"))
     vsteps = res.where(F.col("phase") == "validation").select("app_name", "step").distinct()
-    train = res.where((F.col("phase") == "train") & F.col("tag").isin("Loss", "Throughput"))
+    train = res.where(F.col("phase") == "train")
     tagged = epoch_of_steps(train, vsteps)
     is_loss = F.col("tag") == "Loss"
     return tagged.groupBy("app_name", "epoch").agg(
         F.count_if(is_loss).alias("steps"),
         F.avg(F.when(is_loss & finite(F.col("value")), F.col("value"))).alias("mean_loss"),
         F.count_if(is_loss & ~finite(F.col("value"))).alias("nonfinite"),
-        F.avg(F.when(F.col("tag") == "Throughput", F.col("value"))).alias("mean_throughput")
-    ).where(F.col("steps") > 0)
+        F.avg(F.when(F.col("tag") == "Throughput", F.col("value"))).alias("mean_throughput"))
 
 
 def restart_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -283,13 +282,13 @@ r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_name, phase,
 v AS (SELECT DISTINCT app_name, step FROM r WHERE phase = 'validation'),
 t AS (SELECT r.*, CAST(1 + (SELECT count(*) FROM v WHERE v.app_name = r.app_name AND v.step < r.step)
                        AS INTEGER) AS epoch
-      FROM r WHERE phase = 'train' AND tag IN ('Loss', 'Throughput'))
+      FROM r WHERE phase = 'train')
 SELECT app_name, epoch,
        CAST(count(*) FILTER (WHERE tag = 'Loss') AS BIGINT) AS steps,
        avg(value) FILTER (WHERE tag = 'Loss' AND isfinite(value)) AS mean_loss,
        CAST(count(*) FILTER (WHERE tag = 'Loss' AND NOT isfinite(value)) AS BIGINT) AS nonfinite,
        avg(value) FILTER (WHERE tag = 'Throughput') AS mean_throughput
-FROM t GROUP BY app_name, epoch HAVING count(*) FILTER (WHERE tag = 'Loss') > 0
+FROM t GROUP BY app_name, epoch
 """
 
 RESTART_OVERLAP_SQL = """
@@ -324,3 +323,26 @@ SELECT app_name, phase, CAST(count(*) AS BIGINT) AS rows,
        min(step) AS first_step, max(step) AS last_step
 FROM d GROUP BY app_name, phase
 """
+
+
+def weight_norms_per_step(spark: SparkSession, root: str) -> DataFrame:
+    """The L2 norm of each layer's parameters at every logged step, to see layers die or explode.
+
+    Where a restarted run logged a step again, its latest attempt counts.
+    """
+    rows = read_table(spark, root, "parameter_summaries").select(
+        "app_name", "step", "layer", "attempt", "param", "n", "sum_squares").distinct()
+    per_attempt = rows.groupBy("app_name", "step", "layer", "attempt").agg(
+        F.sum("n").alias("params"), F.sum("sum_squares").alias("squares"))
+    return (per_attempt.groupBy("app_name", "step", "layer")
+            .agg(F.max(F.struct("attempt", "params", "squares")).alias("last"))
+            .select("app_name", "step", "layer", "last.attempt", "last.params", F.sqrt("last.squares").alias("norm")))
+
+
+WEIGHT_NORMS_SQL = """
+WITH latest AS (
+  SELECT DISTINCT app_name, step, layer, attempt, param, n, sum_squares FROM parameter_summaries
+  QUALIFY attempt = max(attempt) OVER (PARTITION BY app_name, step, layer))
+SELECT app_name, step, layer, max(attempt) AS attempt, sum(n)::BIGINT AS params, sqrt(sum(sum_squares)) AS norm
+FROM latest GROUP BY app_name, step, layer
+"""

@@ -1,25 +1,29 @@
 """Keyed Parquet tables that take upserts: the latest row per key wins.
 
-A table is split into hash buckets of its key, one folder per bucket. An
-upsert reads only the buckets its new rows touch, merges them with the new
-rows (the row greatest in ``order`` wins per key) and rewrites just those
-buckets with dynamic partition overwrite. The merge is idempotent: applying
-the same rows twice leaves the table unchanged, so a replayed micro-batch or a
-rerun job is harmless. Spark's commit protocol makes each rewrite all or
-nothing. Merged buckets are first written to a staging table in the
-session's shared scratch folder, which cuts the lineage to the files being
-replaced; the staging table is removed afterwards.
+A table is split into hash buckets of its key. An upsert reads only the buckets
+its new rows touch, merges them with the new rows (the row greatest in
+``order`` wins per key) and writes those buckets anew under an id of its own,
+``data/_write=<id>/_bucket=<n>``. Then it appends one commit file that names
+the id for these buckets. Readers take each bucket from its latest committed
+write, so a write that stops at any point leaves the table as it was, and
+running it again completes it. The merge is idempotent: applying the same rows
+twice leaves the table's rows unchanged.
+
+Earlier writes stay on disk, as readers may still use them; remove
+``_write=...`` folders that no bucket of ``commits`` names last when no job runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imgtune.operators.versions import latest_versions
-from imgtune.session import scratch_path
 
 BUCKET = "_bucket"
+WRITE = "_write"
 DEFAULT_BUCKETS = 64
 
 
@@ -54,41 +58,47 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, key, order=()
     columns = incoming.columns + [BUCKET]
     incoming = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
 
-    if not path_exists(spark, path):
-        if incoming.isEmpty():
-            return
-        merged = incoming
-    else:
-        # Dynamic partition pruning reads only the buckets the new rows touch.
+    if incoming.isEmpty():
+        return
+    latest = _latest_writes(spark, path)
+    merged, number = incoming, 1
+    if latest is not None:
+        # Partition pruning reads only the buckets the new rows touch.
         touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(path).select(*columns).join(touched, BUCKET, "left_semi")
+        stored = _current_rows(spark, path, latest).select(*columns).join(touched, BUCKET, "left_semi")
         merged = latest_versions(stored.unionByName(incoming).drop(BUCKET), key=keys,
                                  order=tuple(order), carry=tuple(carry))
         merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
-        # Cut the lineage to the stored files before they are replaced: write
-        # the merged buckets to a staging table in the shared scratch folder,
-        # replace the buckets from it, then remove it.
-        staging = scratch_path(spark, "upsert-staging")
-        merged.select(*columns).write.parquet(staging)
-        try:
-            _replace_buckets(spark.read.parquet(staging), path)
-        finally:
-            remove_path(spark, staging)
-        return
-    _replace_buckets(merged.select(*columns), path)
+        number = latest.agg(F.max("number")).first()[0] + 1
+    write = uuid.uuid4().hex
+    _write_buckets(merged.select(*columns), f"{path}/data/{WRITE}={write}")
+    _commit(spark, path, write, number)
 
 
-def _replace_buckets(rows: DataFrame, path: str) -> None:
-    (rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    # Rebalancing splits buckets that are large and gathers those that are small.
+    rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (staging tables only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def _commit(spark: SparkSession, path: str, write: str, number: int) -> None:
+    """Make a finished write the current one of its buckets, by one new file."""
+    (spark.read.parquet(f"{path}/data/{WRITE}={write}").select(F.col(BUCKET).cast("int")).distinct()
+     .withColumns({WRITE: F.lit(write), "number": F.lit(number).cast("long")})
+     .coalesce(1).write.mode("append").parquet(f"{path}/commits"))
+
+
+def _latest_writes(spark: SparkSession, path: str) -> DataFrame | None:
+    """Each bucket's latest committed write; None for a table without any."""
+    folder = f"{path}/commits"
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        return None
+    commits = spark.read.schema(f"{BUCKET} int, {WRITE} string, number long").parquet(folder)
+    return commits.groupBy(BUCKET).agg(F.max_by(WRITE, "number").alias(WRITE), F.max("number").alias("number"))
+
+
+def _current_rows(spark: SparkSession, path: str, latest: DataFrame) -> DataFrame:
+    return spark.read.parquet(f"{path}/data").join(latest.drop("number"), [WRITE, BUCKET], "left_semi")
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return _current_rows(spark, path, _latest_writes(spark, path)).drop(BUCKET, WRITE)

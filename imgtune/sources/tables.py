@@ -84,6 +84,20 @@ TRAIN_SCALARS = T.StructType([
     T.StructField("wall_time", T.TimestampType()),
 ])
 
+PARAMETER_SUMMARIES = T.StructType([
+    T.StructField("app_name", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("step", T.LongType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("param", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("min", T.DoubleType()),
+    T.StructField("max", T.DoubleType()),
+    T.StructField("sum", T.DoubleType()),
+    T.StructField("sum_squares", T.DoubleType()),
+    T.StructField("buckets", T.ArrayType(T.LongType())),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "image_files": IMAGE_FILES,
     "image_classes": IMAGE_CLASSES,
@@ -92,6 +106,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "snapshots": SNAPSHOTS,
     "snapshot_states": SNAPSHOT_STATES,
     "train_scalars": TRAIN_SCALARS,
+    "parameter_summaries": PARAMETER_SUMMARIES,
 }
 
 

@@ -108,7 +108,7 @@ CURRENT_SCHEMA = ("path string, modification_time timestamp, length long, conten
 
 def current_versions(spark: SparkSession, out: str) -> DataFrame:
     """The current-version table of a landing stream; empty before any file landed."""
-    if not path_exists(spark, f"{out}/current"):
+    if not path_exists(spark, f"{out}/current/commits"):
         return spark.createDataFrame([], CURRENT_SCHEMA)
     return read_store(spark, f"{out}/current")
 

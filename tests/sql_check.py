@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["image_files", "image_classes", "net_layers", "pretrained_weights", "snapshots",
-          "snapshot_states", "train_scalars"]
+          "snapshot_states", "train_scalars", "parameter_summaries"]
 
 
 def duck(root: str, sql: str):

@@ -13,6 +13,7 @@ CASES = [
     ("epoch_loss_summary", logs.EPOCH_LOSS_SUMMARY_SQL),
     ("restart_overlap", logs.RESTART_OVERLAP_SQL),
     ("throughput_report", logs.THROUGHPUT_REPORT_SQL),
+    ("weight_norms_per_step", logs.WEIGHT_NORMS_SQL),
 ]
 
 

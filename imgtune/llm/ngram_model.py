@@ -43,7 +43,7 @@ SLOT_BITS = 20
 #: per occurrence of that word.
 MASS, CAUTION = 30.0, 3.0
 #: Tokens counted in a task before they are handed on.
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 DOCS_PER_SEGMENT = 5000
 
 START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
@@ -253,6 +253,7 @@ def score_texts(docs: DataFrame, model: NgramModel, counts: DataFrame) -> DataFr
     scored = map_texts(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_hit long, base double, "
                                                              "score double, rare array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    shared.destroy()
     share = (F.coalesce("n", F.lit(0)) + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1))
     looked_up = (scored.select("row", F.explode("rare").alias("hash")).join(counts, "hash", "left")
                  .groupBy("row").agg(F.count("n").alias("n_rare"), F.sum(F.log10(share)).alias("base_rare")))

@@ -12,6 +12,9 @@
    either merged or all compared. So a bucket of thousands of copies of one
    text costs about one comparison per member, no bucket is capped, and no pair
    that shares a bucket goes undecided.
+   Between passes the shingles that no other undecided document holds are
+   counted. They bound from above how similar a document can be to any other,
+   so near misses of a large group leave it without being compared in pairs.
 4. Links give connected components.
 
 With 25 bands of 5 coordinates a pair at similarity 0.85 misses every bucket
@@ -26,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imgtune.llm.components import connected_components
@@ -106,6 +109,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(common * 100 >= (F.size("set_a") + F.size("set_b") - common) * percent).select("a", "b")
 
 
+def _reaches(common: Column, n: Column, other: Column, percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``other`` can be similar enough with ``common`` shingles in both."""
+    return common * 100 >= (n + other - common) * percent
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several components."""
+    several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low <> high").select("bucket"))
+    return members.join(several, "bucket", "left_semi")
+
+
+def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` with ``common``, how many of their shingles other members hold too.
+
+    Those with too few to match anything in their bucket are left out. An id
+    with several texts keeps all its shingles as common.
+    """
+    held = sets.join(members.select("id").distinct(), "id", "left_semi")
+    alone = (held.select("id", F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
+             .groupBy("id").agg(F.count("*").alias("alone"))
+             .join(held.groupBy("id").count().where("count = 1").select("id"), "id"))
+    least = members.groupBy("bucket").agg(F.min("n").alias("least"))
+    return (members.drop("common").join(alone, "id", "left").join(least, "bucket")
+            .withColumn("common", F.col("n") - F.coalesce("alone", F.lit(0)))
+            .where(_reaches(F.col("common"), F.col("n"), F.greatest("least", "common"), percent))
+            .drop("alone", "least"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
@@ -123,7 +156,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     members = stored(entries.join(shared, "bucket"), "members")
     # Classes that share the most are nearest to what a large group has in common: they link best, so they go first.
     turns = members.groupBy("id").agg((-F.sum("count")).alias("turn"))
-    members = stored(members.drop("count").join(turns, "id"), "members")
+    members = stored(members.drop("count").join(turns, "id").withColumn("common", F.col("n")), "members")
     sets = stored(_shingles(docs.select(F.col("doc_id").cast("long"), "text")
                             .join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                             words_per_shingle), "sets")
@@ -132,12 +165,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
         first = Window.partitionBy("bucket").orderBy("turn", "id")
         centres = (members.withColumn("place", F.row_number().over(first)).where(F.col("place") <= centres_each)
                    .select("bucket", F.col("id").alias("centre"), F.col("n").alias("centre_n"),
-                           F.col("turn").alias("centre_turn"), *[F.col(c).alias("centre_component")
+                           F.col("common").alias("centre_common"), F.col("turn").alias("centre_turn"), *[F.col(c).alias("centre_component")
                                                                  for c in members.columns if c == "component"]))
         centres = stored(centres, "centres")
         near = (members.join(centres, "bucket")
                 .where((F.struct("turn", "id") > F.struct("centre_turn", "centre"))
-                       & (F.least("n", "centre_n") * 100 >= F.greatest("n", "centre_n") * percent)))
+                       & _reaches(F.least("common", "centre_common"), F.col("n"), F.col("centre_n"), percent)))
         if components is not None:
             near = near.where("component <> centre_component")
         pairs = near.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
@@ -154,10 +187,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
                 .where(F.struct("turn", "id") > F.col("last")).drop("last")
                 .join(components.withColumnRenamed("node", "id"), "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
-        rest = stored(rest, "members")
-        open_buckets = (rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low <> high").select("bucket"))
-        members = stored(rest.join(open_buckets, "bucket", "left_semi"), "members")
+        members = stored(_undecided(stored(rest, "members")), "members")
+        if not members.isEmpty():
+            members = stored(_undecided(stored(_within_reach(members, sets, percent), "members")), "members")
         centres_each *= 8
 
     named = classes.select("digest", "id", "copies")

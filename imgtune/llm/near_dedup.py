@@ -114,6 +114,12 @@ def _reaches(common: Column, n: Column, other: Column, percent: int) -> Column:
     return common * 100 >= (n + other - common) * percent
 
 
+def _ids(members: DataFrame) -> DataFrame:
+    """The distinct ids, as a table of their own: Spark then knows its size before it plans a join with it,
+    and moves the large side of the join only if the ids are too many to broadcast."""
+    return stored(members.select("id").distinct(), "ids")
+
+
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of buckets that still hold several components."""
     several = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -127,7 +133,7 @@ def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     Those with too few to match anything in their bucket are left out. An id
     with several texts keeps all its shingles as common.
     """
-    held = sets.join(members.select("id").distinct(), "id", "left_semi")
+    held = sets.join(_ids(members), "id", "left_semi")
     alone = (held.select("id", F.explode("shingles").alias("shingle"))
              .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id")).where("holders = 1")
              .groupBy("id").agg(F.count("*").alias("alone"))
@@ -158,7 +164,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     turns = members.groupBy("id").agg((-F.sum("count")).alias("turn"))
     members = stored(members.drop("count").join(turns, "id").withColumn("common", F.col("n")), "members")
     sets = stored(_shingles(docs.select(F.col("doc_id").cast("long"), "text")
-                            .join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"),
+                            .join(_ids(members).withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"),
                             words_per_shingle), "sets")
     components, centres_each, links, compared = None, 1, None, None
     while not members.isEmpty():

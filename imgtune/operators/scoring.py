@@ -15,7 +15,21 @@ from pyspark.sql import types as T
 from imgtune.operators.arrow import fixed_rows, map_batches, matrix_list_array
 from imgtune.operators.network import Network
 
-MICRO_BATCH = 256
+#: Pixels per channel that go through the network at once: 64 images of 32x32, or one of 224x224.
+MICRO_BATCH_PIXELS = 1 << 16
+
+
+def _forward(network: Network, params: dict, x: np.ndarray, until: str | None = None) -> pa.Array:
+    """The output of layer ``until`` (by default the last) per row of ``x``, a few images at a time."""
+    rows = max(1, MICRO_BATCH_PIXELS // network.side ** 2)
+    parts = []
+    for start in range(0, len(x), rows):
+        chunk = x[start:start + rows].reshape(-1, network.channels, network.side, network.side)
+        y, _ = network.forward(params, chunk, until=until)
+        parts.append(y.reshape(len(chunk), -1))
+    if not parts:
+        return pa.array([], type=pa.list_(pa.float64()))
+    return matrix_list_array(np.concatenate(parts), pa.float64())
 
 
 def apply_network(df: DataFrame, network: Network, params: dict, values: str = "values",
@@ -29,20 +43,10 @@ def apply_network(df: DataFrame, network: Network, params: dict, values: str = "
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(params)
     width = network.channels * network.side * network.side
-    shape = (network.channels, network.side, network.side)
 
     def compute(batch: pa.RecordBatch) -> dict:
         x = fixed_rows(batch.column(batch.schema.get_field_index(values)), width)
-        weights = shared.value
-        parts = []
-        for start in range(0, len(x), MICRO_BATCH):
-            chunk = x[start:start + MICRO_BATCH].reshape((-1,) + shape)
-            y, _ = network.forward(weights, chunk, until=until)
-            parts.append(y.reshape(len(chunk), -1))
-        out = np.concatenate(parts) if parts else np.zeros((0, 0))
-        if not parts:
-            return {output: pa.array([], type=pa.list_(pa.float64()))}
-        return {output: matrix_list_array(out, pa.float64())}
+        return {output: _forward(network, shared.value, x, until)}
 
     field = T.StructField(output, T.ArrayType(T.DoubleType()))
     drop = (values, "shape") if drop_values else ()
@@ -62,18 +66,10 @@ def apply_networks(df: DataFrame, network: Network, models: list, outputs: list[
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(models)
     width = network.channels * network.side * network.side
-    shape = (network.channels, network.side, network.side)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        x = fixed_rows(batch.column(batch.schema.get_field_index(values)), width).reshape((-1,) + shape)
-        out = {}
-        for name, params in zip(outputs, shared.value):
-            if len(x) == 0:
-                out[name] = pa.array([], type=pa.list_(pa.float64()))
-                continue
-            y, _ = network.forward(params, x)
-            out[name] = matrix_list_array(y.reshape(len(x), -1), pa.float64())
-        return out
+        x = fixed_rows(batch.column(batch.schema.get_field_index(values)), width)
+        return {name: _forward(network, params, x) for name, params in zip(outputs, shared.value)}
 
     fields = [T.StructField(name, T.ArrayType(T.DoubleType())) for name in outputs]
     drop = (values, "shape") if drop_values else ()

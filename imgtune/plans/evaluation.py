@@ -14,6 +14,8 @@ model, and built-in aggregations for the metrics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ from imgtune.functions.hashing import unit_hash
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
 from imgtune.operators import metrics
 from imgtune.operators.images import decode_images
-from imgtune.operators.network import Network, collect_params, load_network
+from imgtune.operators.network import MAX_PARAMS, Network, collect_params, load_network
 from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
-from imgtune.session import scratch_path
+from imgtune.session import scratch_path, stored
 from imgtune.sources import checkpoints as ck
 from imgtune.sources.files import list_folder
 from imgtune.sources.tables import read_table
@@ -252,12 +254,12 @@ def extract_features(spark: SparkSession, root: str, until: str = "relu7",
         "path", "label", "features")
 
 
-def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> DataFrame:
+def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
+                    max_params: int = MAX_PARAMS) -> DataFrame:
     """Accuracy and loss of every committed end-of-epoch snapshot of a run.
 
-    All snapshots score the decoded files in one pass, and one aggregation
-    gives every snapshot's metrics. The snapshots of one run are few (one
-    per epoch); each is a model-sized broadcast.
+    Snapshots score the decoded files together, as many in one pass as fit
+    ``max_params`` weights.
     """
     network = network_of(spark, root)
     snapshots = read_table(spark, root, "snapshots").where(F.col("run") == run)
@@ -267,12 +269,29 @@ def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN) -> D
     if not done:
         return spark.createDataFrame(
             [], "epoch int, iteration long, total long, top1 double, top5 double, loss double")
-    models = [collect_params(ck.snapshot_rows(snapshots, run, row["iteration"]), network) for row in done]
-    names = [f"lp{i}" for i in range(len(done))]
-    scored = apply_networks(prepared_files(spark, root, network), network, models, names)
-    keys = [{"epoch": int(r["epoch"]), "iteration": int(r["iteration"])} for r in done]
-    return snapshot_metrics(scored, names, keys).select(
-        F.col("epoch").cast("int"), F.col("iteration").cast("long"), "total", "top1", "top5", "loss")
+    keys = [{"run": run, "epoch": r["epoch"], "iteration": r["iteration"]} for r in done]
+    return score_snapshots(prepared_files(spark, root, network), network, snapshots, keys, max_params).select(
+        "epoch", "iteration", "total", "top1", "top5", "loss")
+
+
+def score_snapshots(tensors: DataFrame, network: Network, snapshots: DataFrame, keys: list[dict],
+                    max_params: int = MAX_PARAMS) -> DataFrame:
+    """total, top1, top5 and loss of each snapshot named in ``keys`` (run, iteration, epoch).
+
+    Snapshots share a pass over ``tensors`` while their weights together stay
+    within ``max_params``, so any number of them can be scored. Each pass
+    stores its metrics before the next one's weights are read.
+    """
+    together = max(1, max_params // network.n_params())
+    parts = []
+    for start in range(0, len(keys), together):
+        group = keys[start:start + together]
+        models = [collect_params(ck.snapshot_rows(snapshots, k["run"], k["iteration"]), network) for k in group]
+        names = [f"lp{i}" for i in range(len(group))]
+        found = snapshot_metrics(apply_networks(tensors, network, models, names), names, group)
+        parts.append(stored(found.withColumns({"iteration": F.col("iteration").cast("long"),
+                                               "epoch": F.col("epoch").cast("int")}), "snapshot-metrics"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def snapshot_metrics(scored: DataFrame, columns: list[str], keys: list[dict]) -> DataFrame:

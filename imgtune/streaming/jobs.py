@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
-from imgtune.operators.network import Network, collect_params
-from imgtune.operators.scoring import apply_network, apply_networks
+from imgtune.operators.network import Network
+from imgtune.operators.scoring import apply_network
 from imgtune.operators.validation import CLEAN_COLUMNS, inspect_files
 from imgtune.plans.evaluation import (DEFAULT_ITERATION, DEFAULT_RUN, network_of,
-                                      prepared_files, snapshot_metrics, snapshot_params)
+                                      prepared_files, score_snapshots, snapshot_params)
 from imgtune.plans.logs import append_scalars
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
@@ -232,8 +232,8 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
     """Evaluate each snapshot once its commit row lands; append to a model-quality table.
 
     Commit rows already in the table (repeats, replays) are skipped, so every
-    committed, complete snapshot is evaluated exactly once. Each micro-batch
-    decodes the valid files once and scores all its new snapshots in one pass.
+    committed, complete snapshot is evaluated exactly once. New snapshots share
+    a pass over the valid files as long as their weights fit together.
     """
     out = output_dir or scratch_path(spark, "stream-snapshots")
     quality = f"{out}/quality"
@@ -252,16 +252,9 @@ def stream_evaluate_snapshots(spark: SparkSession, root: str, output_dir: str |
         todo = complete.select("run", "iteration", "epoch").collect()
         if not todo:
             return
-        # Every new snapshot of the micro-batch scores the decoded files in one pass.
-        models = [collect_params(ck.snapshot_rows(snapshots, snap["run"], snap["iteration"]), network)
-                  for snap in todo]
-        names = [f"lp{i}" for i in range(len(todo))]
-        scored = apply_networks(prepared_files(session, root, network), network, models, names)
-        keys = [{"run": snap["run"], "iteration": int(snap["iteration"]), "epoch": snap["epoch"]}
-                for snap in todo]
-        (snapshot_metrics(scored, names, keys)
-         .select("run", F.col("iteration").cast("long"), F.col("epoch").cast("int"),
-                 "total", "top1", "top5")
+        keys = [snap.asDict() for snap in todo]
+        (score_snapshots(prepared_files(session, root, network), network, snapshots, keys)
+         .select("run", "iteration", "epoch", "total", "top1", "top5")
          .write.mode("append").parquet(quality))
 
     _run(states, process, f"{out}/checkpoint")

@@ -169,3 +169,11 @@ def test_evaluating_the_ingested_table_needs_no_shuffle(spark, small, scratch):
     got = {r["metric"]: tuple(r)[1:] for r in result.collect()}
     want = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_model_job(spark, small).collect()}
     assert got == want
+
+
+def test_epochs_score_alike_together_and_one_by_one(spark, small):
+    together = evaluation.validate_epochs(spark, small).orderBy("iteration").collect()
+    alone = evaluation.validate_epochs(spark, small, max_params=1).orderBy("iteration").collect()
+    assert together == alone and len(together) > 1
+    last = {r["metric"]: r["accuracy"] for r in evaluation.evaluate_model(spark, small).collect()}
+    assert {together[-1]["top1"], together[-1]["top5"]} == set(last.values())

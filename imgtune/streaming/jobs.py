@@ -62,18 +62,16 @@ def _run(stream: DataFrame, process, checkpoint: str, mode: str = "append") -> N
 
 def _score_rows(rows: DataFrame, network: Network, params: dict) -> DataFrame:
     """Add predicted, score and rank (of the label) for valid rows; null for the rest."""
-    valid = rows.where(F.col("reason").isNull())
-    invalid = rows.where(F.col("reason").isNotNull())
-    scored = apply_network(valid, network, params)
-    scored = scored.select(
-        *[c for c in valid.columns if c not in ("values", "shape")],
-        predicted_class(F.col("log_probs")).alias("predicted"),
-        label_score(F.col("log_probs"), predicted_class(F.col("log_probs"))).alias("score"),
-        label_rank(F.col("log_probs"), F.col("label")).alias("rank"))
-    nulls = invalid.drop("values", "shape").select(
-        "*", F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("int").alias("rank"))
-    return scored.unionByName(nulls)
+    valid = F.col("reason").isNull()
+    # Rejected files pass through as blank images, so that every file is decoded once.
+    blank = F.array_repeat(F.lit(0.0).cast("float"), network.channels * network.side ** 2)
+    scored = apply_network(rows.withColumn("values", F.when(valid, F.col("values")).otherwise(blank)), network, params)
+    predicted = predicted_class(F.col("log_probs"))
+    return scored.select(
+        *[c for c in rows.columns if c not in ("values", "shape")],
+        F.when(valid, predicted).alias("predicted"),
+        F.when(valid, label_score(F.col("log_probs"), predicted)).alias("score"),
+        F.when(valid, label_rank(F.col("log_probs"), F.col("label"))).alias("rank"))
 
 
 def landing_batch(batch: DataFrame, batch_id: int, out: str, network: Network | None = None,

@@ -104,3 +104,19 @@ def decode_images(df: DataFrame, content: str = "content", outputs=("info",),
 
     drop = (content,) if drop_content else ()
     return map_batches(df, compute, fields, drop=drop)
+
+
+def prepare_decoded(images: DataFrame, side: int, method: str = "bilinear", mean=pixels.BGR_MEAN,
+                    std=pixels.BGR_STD) -> DataFrame:
+    """Replace ``data`` of decoded images (height, width, n_channels, data) by the network's input ``values``."""
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        values = []
+        for height, width, channels, data in zip(*(batch.column(c) for c in ("height", "width", "n_channels", "data"))):
+            shape = (height.as_py(), width.as_py(), channels.as_py())
+            image = codec.Decoded(*shape, np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(shape))
+            small = pixels.resize(codec.to_bgr(image), side, method)
+            values.append(pixels.normalize(pixels.to_chw(small), mean, std).reshape(-1))
+        return {"values": list_array(values, pa.float32())}
+
+    return map_batches(images, compute, [T.StructField("values", T.ArrayType(T.FloatType()))], drop=("data",))

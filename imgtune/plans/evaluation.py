@@ -166,6 +166,24 @@ def misclassified_images(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
                     label_score(F.col("log_probs"), F.col("predicted")).alias("predicted_score")))
 
 
+def accuracy_by_confidence(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
+                           iteration: int = DEFAULT_ITERATION) -> DataFrame:
+    """How often predictions are right in each tenth of confidence, from 1 (least sure) to 10.
+
+    ``kept_accuracy`` is the accuracy over a band and all above it: what
+    remains when less certain images go to a person.
+    """
+    scored = metrics.with_prediction(scored_files(spark, root, run, iteration))
+    confidence = F.least(F.exp(F.array_max("log_probs").cast("double")), F.lit(1.0))
+    bands = (scored.select((F.col("predicted") == F.col("label")).alias("right"), confidence.alias("confidence"))
+             .groupBy(F.least(F.floor(F.col("confidence") * 10) + 1, F.lit(10)).cast("int").alias("band"))
+             .agg(F.count("*").alias("files"), F.count_if("right").alias("correct"),
+                  F.avg("confidence").alias("mean_confidence")))
+    above = Window.orderBy(F.col("band").desc())  # at most ten rows
+    return bands.select("*", (F.col("correct") / F.col("files")).alias("accuracy"),
+                        (F.sum("correct").over(above) / F.sum("files").over(above)).alias("kept_accuracy"))
+
+
 def highest_loss_images(spark: SparkSession, root: str, top: int = 100, run: str = DEFAULT_RUN,
                         iteration: int = DEFAULT_ITERATION) -> DataFrame:
     """The ``top`` files with the highest loss, ranked; ties by path.

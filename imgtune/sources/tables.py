@@ -100,6 +100,7 @@ PARAMETER_SUMMARIES = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "image_files": IMAGE_FILES,
+    "jpeg_files": IMAGE_FILES,
     "image_classes": IMAGE_CLASSES,
     "net_layers": NET_LAYERS,
     "pretrained_weights": WEIGHTS,

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from imgtune.functions.hashing import unit_hash
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
 from imgtune.operators import metrics
+from imgtune.operators.folders import inspect_tree, valid_tensors, write_rejects
 from imgtune.operators.images import decode_images
 from imgtune.operators.network import MAX_PARAMS, Network, collect_params, load_network
 from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
 from imgtune.session import scratch_path, stored
 from imgtune.sources import checkpoints as ck
-from imgtune.sources.files import list_folder
 from imgtune.sources.tables import read_table
 
 # The fine-tuning run whose snapshots the reports score by default.
@@ -336,23 +336,23 @@ def snapshot_metrics(scored: DataFrame, columns: list[str], keys: list[dict]) ->
 
 def evaluate_folder(spark: SparkSession, folder: str, snapshot_store: str, net_layers: str,
                     run: str, iteration: int | None = None, method: str = "bilinear",
-                    class_num: int = 257, glob: str | None = None) -> DataFrame:
-    """The evaluation job over a folder tree of image files and a snapshot store.
-
-    Files are listed recursively with Spark's ``binaryFile`` source and must
-    pass the same rules as landed files; the model is the given iteration of
-    ``run`` in the store written by a training job, or its latest complete
-    snapshot. ``net_layers`` is the path of the network's layer table.
-    Returns top-1 and top-5 accuracy.
+                    class_num: int = 257, output_dir: str | None = None) -> DataFrame:
+    """The evaluation job over a folder tree of image files, JPEG included, and a snapshot store.
+
+    The model is the given iteration of ``run`` in the store written by a
+    training job, or its latest complete snapshot. ``net_layers`` is the path
+    of the network's layer table. Returns top-1 and top-5 accuracy and the
+    number of files rejected, which are listed in ``<output_dir>/rejects``.
     """
     network = load_network(spark.read.parquet(net_layers), class_num)
     snapshots, states = ck.read_store(spark, snapshot_store)
     chosen = ck.resolve_snapshot(snapshots, states, network, run, iteration)["iteration"]
     params = collect_params(ck.snapshot_rows(snapshots, run, chosen), network)
-    files = list_folder(spark, folder, glob, with_content=True)
-    valid = valid_files(files, outputs=("prepared",), side=network.side, method=method)
-    scored = apply_network(valid.select("path", "label", "values"), network, params)
-    return metrics.top_k_accuracy(scored, (1, 5)).select("metric", "correct", "total", "accuracy")
+    inspected = inspect_tree(spark, folder, network, class_num, method)
+    rejects = write_rejects(inspected, output_dir or scratch_path(spark, "evaluate-folder"))
+    scored = apply_network(valid_tensors(inspected), network, params)
+    return metrics.top_k_accuracy(scored, (1, 5)).select(
+        "metric", "correct", "total", "accuracy", F.lit(rejects.count()).cast("long").alias("rejected"))
 
 
 def evaluate_ingested(spark: SparkSession, ingest_dir: str, root: str, run: str = DEFAULT_RUN,

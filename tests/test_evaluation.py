@@ -154,9 +154,11 @@ def test_folder_evaluation_equals_table_evaluation(spark, small, tmp_path, scrat
         (target / name).write_bytes(bytes(r["content"]))
     store = scratch + "-store"
     models.save_checkpoint(spark, small, store, source=("20261104_153012", 2602), target_run="best")
+    # Made up for the test: a file that is no image must be counted, not lost.
+    (tmp_path / "images" / "001_9999.jpg").write_bytes(b"no image")
     got = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_folder(
         spark, str(tmp_path / "images"), store, f"{small}/net_layers.parquet", "best").collect()}
-    want = {r["metric"]: tuple(r)[1:] for r in evaluation.evaluate_model_job(spark, small).collect()}
+    want = {r["metric"]: (*tuple(r)[1:], 1) for r in evaluation.evaluate_model_job(spark, small).collect()}
     assert got == want
 
 

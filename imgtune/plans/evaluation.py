@@ -140,7 +140,7 @@ def top5_predictions(spark: SparkSession, root: str, output_dir: str | None = No
     """Write and return the five best classes per file with their log-probabilities."""
     out = output_dir or scratch_path(spark, "top5-predictions")
     table = metrics.top5_table(scored_files(spark, root, run, iteration))
-    table.write.mode("overwrite").parquet(out)
+    table.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -152,7 +152,7 @@ def batch_predict_job(spark: SparkSession, root: str, output_dir: str | None = N
     network = network_of(spark, root)
     _, params = snapshot_params(spark, root, network, run, iteration, require_commit=True)
     scored = scored_files(spark, root, method=method, params=params, network=network)
-    metrics.top5_table(scored).write.mode("overwrite").parquet(out)
+    metrics.top5_table(scored).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -150,8 +150,9 @@ def save_snapshots(spark: SparkSession, store: str, weights: DataFrame, commits:
 
     ``weights`` holds run, iteration, kind ('model' or 'optim') and the weight
     columns; ``commits`` one dict of commit fields per (run, iteration). Each
-    save gets a new write id, so rewriting an iteration replaces it whole and
-    a reader never mixes two saves.
+    save gets a new write id, and the newest commit row of an iteration counts,
+    so saving an iteration again replaces it whole, a stop at any point leaves
+    the earlier save in force, and a reader never mixes two saves.
     """
     ids = {(c["run"], int(c["iteration"])): uuid.uuid4().hex for c in commits}
     id_rows = spark.createDataFrame([(r, i, w) for (r, i), w in ids.items()],
@@ -168,8 +169,7 @@ def save_snapshots(spark: SparkSession, store: str, weights: DataFrame, commits:
                       write_id=ids[(c["run"], int(c["iteration"]))])
         rows.append(tuple(values.get(n) for n in names))
     (spark.createDataFrame(rows, COMMIT_SCHEMA).withColumn("written_at", F.current_timestamp())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run", "iteration").parquet(f"{store}/commits"))
+     .write.mode("append").partitionBy("run", "iteration").parquet(f"{store}/commits"))
 
 
 def save_checkpoint(spark: SparkSession, store: str, run: str, iteration: int,
@@ -201,7 +201,11 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
                 "string", "long", "int", "long", "timestamp", "long", "int", "double", "double",
                 "double", "double", "double", "boolean", "int", "int"])))
         return empty_w, empty_s
-    states = spark.read.parquet(f"{store}/commits")
+    saves = spark.read.parquet(f"{store}/commits")
+    rest = [c for c in saves.columns if c not in ("run", "iteration", "written_at", "write_id")]
+    states = (saves.groupBy("run", "iteration")
+              .agg(F.max(F.struct("written_at", "write_id", *rest)).alias("newest"))
+              .select("run", "iteration", "newest.*"))
     weights = spark.read.parquet(f"{store}/weights")
     snapshots = (weights.join(states.select("run", "iteration", "write_id"),
                               ["run", "iteration", "write_id"], "left_semi")

@@ -2,19 +2,21 @@
 
 The filter holds counts by their order of magnitude: an n-gram seen c times is
 entered once for each level up to c's, and its count is read back by probing
-level after level until one is missing. It needs about a byte per n-gram and no
-n-gram itself, so the counts of a large corpus fit in a broadcast.
+level after level until one is missing. It needs 12 bits per level of an n-gram
+and no n-gram itself.
 
 The probability of a word w after h is (c(h, w) + m * p(w)) / (c(h) + m), where p
 is the smoothed share of w in the corpus and m is MASS + CAUTION * c(h). Pair
 counts are read as the least of their level and c(h) as the most, so
 probabilities never sum to more than one but for the filter's rare false hits.
 
-Counting covers every training document. The filter takes at most
-``FILTER_BYTES``; once the corpus has more n-grams than fit, the rarest levels
-are left to the smoothing. Beside it goes a table of exact counts with a fixed
-number of slots, each held by the most frequent word that falls into it. What
-words are not found there are looked up with a join, so base scores are exact.
+Counting covers every training document, and the filter holds every count: its
+size follows from the corpus. It is made in segments by hash. As many as take
+``FILTER_BYTES`` are broadcast together; a larger filter takes several passes over
+the texts, and the levels that each pass finds are added up. Beside it goes a table
+of exact counts with a fixed number of slots, each held by the most frequent word
+that falls into it. What words are not found there are looked up with a join, so
+base scores are exact.
 
 Defined results: a null text counts as empty and has one token, its end.
 Documents without an id are learned from.
@@ -23,10 +25,12 @@ Documents without an id are learned from.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +38,7 @@ from imgtune.llm.tables import held_out, map_texts, read_text_table
 from imgtune.llm.words import Words, mixed, split_words, text_slices
 from imgtune.session import ship_package, stored
 
+#: The most bytes of filter that are broadcast at once.
 FILTER_BYTES = 96 << 20
 #: Bits of filter for each entry, of which it sets four in one 64-bit word.
 BITS_PER_ENTRY = 12
@@ -44,7 +49,8 @@ SLOT_BITS = 20
 MASS, CAUTION = 30.0, 3.0
 #: Tokens counted in a task before they are handed on.
 BATCH_TOKENS = 1_000_000
-DOCS_PER_SEGMENT = 5000
+#: Bytes of text whose n-grams make a segment of the filter.
+SEGMENT_BYTES = 12 << 20
 
 START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
 _LEVEL = 0xD6E8FEB86659FD93
@@ -88,28 +94,22 @@ def _entry(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return x >> np.uint64(24), bits
 
 
-def build_filter(hashes: np.ndarray, counts: np.ndarray, most_words: int) -> np.ndarray:
-    """One segment of the filter, of at most ``most_words`` 64-bit words."""
-    entries = np.array([(counts >= least).sum() for least in LEVELS[:np.searchsorted(LEVELS, counts.max(), side="right")]])
-    fits = 0
-    while fits < len(entries) - 1 and entries[fits:].sum() * BITS_PER_ENTRY > most_words * 64:
-        fits += 1
-    held = counts >= LEVELS[fits]
-    hashes, counts = hashes[held], counts[held]
-    size = int(min(most_words, max(1, entries.sum() * BITS_PER_ENTRY // 64 + 1)))
-    filled = np.zeros(size, dtype=np.uint64)
-    for level, least in enumerate(LEVELS[:len(entries)]):
-        place, bits = _entry(hashes[counts >= least], level)
-        np.bitwise_or.at(filled, (place % np.uint64(size)).astype(np.int64), bits)
+def build_filter(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One segment of the filter, with room for every level of every n-gram."""
+    levels = np.searchsorted(LEVELS, counts, side="right")
+    filled = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, dtype=np.uint64)
+    for level in range(levels.max()):
+        place, bits = _entry(hashes[levels > level], level)
+        np.bitwise_or.at(filled, (place % np.uint64(len(filled))).astype(np.int64), bits)
     return filled
 
 
 @dataclass
 class NgramModel:
-    """What workers need to score texts; its size is bounded whatever the corpus."""
+    """What workers need to score texts, with all of the filter or the segments of one pass."""
 
     filter: np.ndarray
-    #: Start and length of each segment in the filter.
+    #: Start and length of each segment in the filter; length 0 for those of other passes.
     starts: np.ndarray
     sizes: np.ndarray
     slot_hash: np.ndarray
@@ -121,11 +121,11 @@ class NgramModel:
     caution: float = CAUTION
 
     def level(self, hashes: np.ndarray) -> np.ndarray:
-        """How many levels of each n-gram the filter holds; 0 for one it has not seen."""
+        """How many levels of each n-gram the filter holds; 0 for one it has not seen or that another pass holds."""
         found = np.zeros(len(hashes), dtype=np.int64)
         segment = _segment(hashes, len(self.sizes)).astype(np.int64)
         start, size = self.starts[segment], self.sizes[segment].astype(np.uint64)
-        left = np.arange(len(hashes))
+        left = np.flatnonzero(size)
         for level in range(len(LEVELS)):
             if not len(left):
                 break
@@ -143,32 +143,64 @@ class NgramModel:
     def share(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
-    def score(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(log10 probability, start of each text among its tokens, tokens, exact counts or -1)."""
-        tokens, before, pairs, starts = token_pairs(words)
+    def levels(self, tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For each token two levels: its own, where it holds no slot, and that of its pair."""
+        found = np.zeros((len(tokens), 2), dtype=np.uint8)
+        rare = np.flatnonzero(self.exact(tokens) < 0)
+        found[rare, 0] = self.level(tokens[rare])
+        found[:, 1] = self.level(pairs)
+        return found
+
+    def score(self, words: Words, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(log10 probability, start of each text among its tokens, tokens, exact counts or -1).
+
+        ``levels`` are those that all passes found, where the filter took several.
+        """
+        tokens, _, pairs, starts = token_pairs(words)
+        if levels is None:
+            levels = self.levels(tokens, pairs)
         exact = self.exact(tokens)
         least = np.concatenate([[0], LEVELS])
         most = np.concatenate([[0], LEVELS[1:] - 1])
         rare = np.flatnonzero(exact < 0)
-        level = self.level(tokens[rare])
         count, history = exact.copy(), exact.copy()
-        count[rare], history[rare] = least[level], most[level]
+        count[rare], history[rare] = least[levels[rare, 0]], most[levels[rare, 0]]
         history = np.concatenate([[self.n_texts], history[:-1]])
         history[starts[:-1]] = self.n_texts
-        together = np.minimum(least[self.level(pairs)], np.minimum(history, np.maximum(count, 1)))
+        together = np.minimum(least[levels[:, 1]], np.minimum(history, np.maximum(count, 1)))
         mass = self.mass + self.caution * history
         chance = (together + mass * self.share(count)) / (history + mass)
         return np.add.reduceat(np.log10(chance), starts[:-1]), starts, tokens, exact
 
 
-def count_ngrams(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """Counts of all words and pairs of ``docs`` (text), a row per segment of hashes and kind.
+@dataclass
+class SegmentedModel:
+    """A model whose filter lies in a table (segment, filter) until a pass needs a part of it."""
+
+    shared: NgramModel
+    table: DataFrame
+    #: (first, last) segment of each pass.
+    passes: list[tuple[int, int]]
+
+    def __getattr__(self, name: str):
+        return getattr(self.shared, name)
+
+    def part(self, first: int, last: int) -> NgramModel:
+        """The model with the segments of one pass."""
+        pieces = {r["segment"]: np.frombuffer(r["filter"], np.uint64) for r in
+                  self.table.where(F.col("segment").between(first, last)).select("segment", "filter").toLocalIterator()}
+        sizes = np.zeros(len(self.shared.sizes), dtype=np.int64)
+        sizes[list(pieces)] = [len(p) for p in pieces.values()]
+        return replace(self.shared, filter=np.concatenate([np.zeros(0, np.uint64), *(pieces[k] for k in sorted(pieces))]),
+                       starts=np.cumsum(sizes) - sizes, sizes=sizes)
 
-    Pairs come as a filter segment, words as hashes and counts too.
+
+def count_ngrams(docs: DataFrame, segments: int) -> DataFrame:
+    """Counts of all words and pairs of ``docs`` (text), a row per segment of hashes.
+
+    Both come as a filter segment, words as hashes and counts too.
     """
     ship_package(docs.sparkSession)
-    segments = max(8, docs.count() // DOCS_PER_SEGMENT)
-    most_words = filter_bytes // 8 // (2 * segments)
 
     def handed_on(kind: int, parts: list[np.ndarray]) -> pa.RecordBatch:
         hashes, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -193,28 +225,34 @@ def count_ngrams(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame
         if held:
             yield from (handed_on(kind, list(parts)) for kind, parts in enumerate(zip(*held), 1))
 
+    def summed(hashes: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        held = np.frombuffer(b"".join(hashes), np.uint64)
+        n = np.frombuffer(b"".join(counts), np.uint32).astype(np.int64)
+        order = np.argsort(held, kind="stable")
+        held, n = held[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]])[:len(held)])
+        return held[first], np.add.reduceat(n, first)
+
     def merge(table: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()]).astype(np.int64)
-        order = np.argsort(hashes, kind="stable")
-        hashes, counts = hashes[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        hashes, counts = hashes[first], np.add.reduceat(counts, first)
-        kind = table["kind"][0].as_py()
-        words = [{"hash": h, "n": n} for h, n in zip(hashes.view(np.int64).tolist(), counts.tolist())] if kind == 1 else []
-        return pa.table({"kind": pa.array([kind], pa.int32()), "segment": table["segment"][:1],
-                         "filter": pa.array([build_filter(hashes, counts, most_words).tobytes()], pa.binary()),
-                         "words": pa.array([words], pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int64())])))})
+        words, pairs = (summed(*(rows[c].to_pylist() for c in ("hashes", "counts")))
+                        for rows in (table.filter(pc.equal(table["kind"], kind)) for kind in (1, 2)))
+        exact = [{"hash": h, "n": n} for h, n in zip(words[0].view(np.int64).tolist(), words[1].tolist())]
+        filled = build_filter(*(np.concatenate(x) for x in zip(words, pairs)))
+        return pa.table({"segment": table["segment"][:1], "filter": pa.array([filled.tobytes()], pa.binary()),
+                         "words": pa.array([exact], pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int64())])))})
 
     parts = docs.select("text").mapInArrow(count, "kind int, segment int, hashes binary, counts binary")
-    return parts.groupBy("kind", "segment").applyInArrow(
-        merge, "kind int, segment int, filter binary, words array<struct<hash: long, n: long>>")
+    return parts.groupBy("segment").applyInArrow(merge, "segment int, filter binary, words array<struct<hash: long, n: long>>")
+
 
+def train_model(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[SegmentedModel, DataFrame]:
+    """A model of ``docs`` (text) and the exact count of every word as (hash, n).
 
-def train_model(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
-    """A model of ``docs`` (text) and the exact count of every word as (hash, n)."""
-    counted = stored(count_ngrams(docs), "ngrams")
-    counts = stored(counted.where("kind = 1").select(F.explode("words").alias("w")).select("w.*"), "word-counts")
+    ``filter_bytes`` bounds what a pass of scoring holds of the filter, not the filter.
+    """
+    segments = max(8, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SEGMENT_BYTES)
+    counted = stored(count_ngrams(docs, segments), "ngrams")
+    counts = stored(counted.select(F.explode("words").alias("w")).select("w.*"), "word-counts")
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
                         F.coalesce(F.sum(F.when(F.col("hash") == int(END.astype(np.int64)), F.col("n"))), F.lit(0)).alias("d")).first()
     slots = (counts.groupBy(F.shiftrightunsigned("hash", 64 - SLOT_BITS).alias("slot"))
@@ -223,22 +261,49 @@ def train_model(docs: DataFrame) -> tuple[NgramModel, DataFrame]:
     at = slots["slot"].to_numpy()
     slot_hash[at], slot_count[at] = slots["hash"].to_numpy().view(np.uint64), slots["n"].to_numpy()
 
-    segments = max(8, docs.count() // DOCS_PER_SEGMENT)
-    pieces: list[np.ndarray] = [np.zeros(1, np.uint64)] * (2 * segments)
-    for row in counted.select("kind", "segment", "filter").toLocalIterator():
-        pieces[2 * row["segment"] + row["kind"] - 1] = np.frombuffer(row["filter"], np.uint64)
-    sizes = np.array([len(p) for p in pieces])
-    return NgramModel(np.concatenate(pieces), np.cumsum(sizes) - sizes, sizes, slot_hash, slot_count,
-                      totals["n"], totals["v"], totals["d"]), counts
-
-
-def score_texts(docs: DataFrame, model: NgramModel, counts: DataFrame) -> DataFrame:
+    passes, room = [(0, -1)], filter_bytes
+    for segment, size in sorted(map(tuple, counted.select("segment", F.octet_length("filter")).collect())):
+        if size > room and passes[-1][1] >= 0:
+            passes.append((segment, segment))
+            room = filter_bytes
+        passes[-1] = passes[-1][0], segment
+        room -= size
+    none = np.zeros(segments, dtype=np.int64)
+    shared = NgramModel(np.zeros(0, np.uint64), none, none, slot_hash, slot_count, totals["n"], totals["v"], totals["d"])
+    return SegmentedModel(shared, counted, passes), counts
+
+
+def with_levels(docs: DataFrame, model: SegmentedModel) -> DataFrame:
+    """``docs`` (doc_id, text) with ``levels``, what each pass over the filter found for their tokens."""
+    texts = stored(docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id()), "texts")
+    found = []
+    for segments in model.passes:
+        shared = docs.sparkSession.sparkContext.broadcast(model.part(*segments))
+
+        def look_up(rows: pa.RecordBatch, texts: pa.Array, shared=shared) -> pa.RecordBatch:
+            tokens, _, pairs, starts = token_pairs(split_words(texts))
+            levels = shared.value.levels(tokens, pairs).tobytes()
+            cuts = (2 * starts).tolist()
+            return pa.RecordBatch.from_arrays(
+                [rows.column("row"), pa.array([levels[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["row", "levels"])
+
+        found.append(stored(map_texts(texts.select("row", "text"), look_up, "row long, levels binary"), "levels"))
+        shared.destroy()
+    levels = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list("levels").alias("levels"))
+    return texts.join(levels, "row").drop("row")
+
+
+def score_texts(docs: DataFrame, model: SegmentedModel, counts: DataFrame) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score for every row of ``docs`` (doc_id, text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    several = len(model.passes) > 1
+    docs = with_levels(docs, model) if several else docs.select("doc_id", "text")
+    shared = docs.sparkSession.sparkContext.broadcast(model.shared if several else model.part(*model.passes[0]))
 
     def score(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
         known = shared.value
-        found, starts, tokens, exact = known.score(split_words(texts))
+        levels = np.concatenate([np.sum([np.frombuffer(x, np.uint8) for x in parts], axis=0, dtype=np.int64)
+                                 for parts in rows.column("levels").to_pylist()]).reshape(-1, 2) if several else None
+        found, starts, tokens, exact = known.score(split_words(texts), levels)
         hit = exact >= 0
         base = np.where(hit, np.log10(known.share(np.maximum(exact, 0))), 0.0)
         rare = np.flatnonzero(~hit)
@@ -250,7 +315,7 @@ def score_texts(docs: DataFrame, model: NgramModel, counts: DataFrame) -> DataFr
              pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].view(np.int64)))],
             names=["doc_id", "n_tokens", "n_hit", "base", "score", "rare"])
 
-    scored = map_texts(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_hit long, base double, "
+    scored = map_texts(docs, score, "doc_id long, n_tokens long, n_hit long, base double, "
                                                              "score double, rare array<long>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     shared.destroy()

@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 
 from imgtune.llm import language, ngram_model, quality
+from imgtune.llm.ngram_model import token_pairs
+from imgtune.llm.words import split_words, text_slices
 
 
 def test_codewords_lie_apart():
@@ -59,14 +61,27 @@ def test_filter_holds_every_count():
     rng = np.random.default_rng(0)
     hashes = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
     counts = rng.integers(1, 300, 5000)
-    bits = ngram_model.build_filter(hashes, counts, 1 << 20)
+    bits = ngram_model.build_filter(hashes, counts)
     model = ngram_model.NgramModel(bits, np.zeros(1, int), np.array([len(bits)]), None, None, 1, 1, 1)
     want = np.searchsorted(ngram_model.LEVELS, counts, side="right")
     level = model.level(hashes)
     assert (level >= want).all() and (level > want).mean() < 0.05
     assert (model.level(rng.integers(0, 1 << 63, 5000, dtype=np.uint64)) > 0).mean() < 0.05
-    small = ngram_model.build_filter(hashes, counts, 300)
-    assert len(small) <= 300
+
+
+def test_every_pair_is_held_in_passes_of_bounded_size(docs):
+    whole, counts = ngram_model.train_model(docs)
+    most = whole.part(*whole.passes[0]).filter.nbytes // 3
+    small, _ = ngram_model.train_model(docs, filter_bytes=most)
+    parts = [small.part(*segments) for segments in small.passes]
+    assert len(whole.passes) == 1 < len(parts) and all(p.filter.nbytes <= most for p in parts)
+    texts = next(texts for _, texts in text_slices(docs.select("text").toArrow()["text"], 1 << 30))
+    pairs, seen = np.unique(token_pairs(split_words(texts))[2], return_counts=True)
+    want = np.searchsorted(ngram_model.LEVELS, seen, side="right")
+    for level in (whole.part(*whole.passes[0]).level(pairs), sum(p.level(pairs) for p in parts)):
+        assert (level >= want).all() and (level > want).mean() < 0.05
+    one, several = (sorted(map(tuple, ngram_model.score_texts(docs, m, counts).collect())) for m in (whole, small))
+    assert len(one) == docs.count() and one == several
 
 
 def test_repeated_text_scores_better(spark, medium):

@@ -20,19 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imgtune.llm.tables import map_texts, read_text_table
-from imgtune.llm.words import mixed, run_hashes, split_words, word_hash
+from imgtune.llm.words import mixed, run_hashes, split_words
 from imgtune.session import stored
 
 GOOD, BAD, ABSTAIN = 1, 0, 2
 _SYMBOLS = b"#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish: running prose is full of them.
-FUNCTION_WORDS = """
-the of and to in is that it for was with be by on not this are from at or
-der die und das den von zu mit dem nicht ist ein eine im auf sich des als auch es
-le la les et des en un une du que est pour qui dans par sur pas au ce de
-el los las y del se por con una su para al lo como más pero sus
-""".split()
+#: A language's function words are its most frequent ones, found in this share of its documents or more.
+FUNCTION_WORDS, IN_DOCS = 30, 0.25
+#: Languages with fewer documents, or whose frequent words make up less of their text, have no list.
+LEAST_DOCS, LEAST_SHARE = 20, 0.1
+#: Full stops of scripts that need no space after them: the ideographic ones and the danda.
+_STOPS = [mark.encode() for mark in "。！？।"]
 
 
 def _flags(data: np.ndarray, characters: bytes) -> np.ndarray:
@@ -58,16 +57,66 @@ def _repeats(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return several, earlier
 
 
+def function_words(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Hashes of each language's function words, counted over all of ``docs`` (lang, text).
+
+    Languages written without spaces between words have none, nor do rare ones.
+    """
+    sizes = docs.where("lang is not null").groupBy("lang").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST_DOCS)
+
+    def count(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        words = split_words(texts, fold=False)
+        codes = rows.column("lang").dictionary_encode()
+        code = codes.indices.to_numpy()[words.text]
+        _, earlier = _repeats(words.text, words.hash)
+        keys, first, which = np.unique(mixed(words.hash + mixed(code.astype(np.uint64))), return_index=True, return_inverse=True)
+        n_words = np.bincount(code, minlength=len(codes.dictionary))
+        lang = np.concatenate([code[first], np.arange(len(codes.dictionary))])
+        return pa.RecordBatch.from_arrays(
+            [codes.dictionary.take(pa.array(lang)),
+             pa.array([*words.hash[first].view(np.int64).tolist(), *[None] * len(codes.dictionary)], pa.int64()),
+             pa.array(np.concatenate([np.bincount(which[~earlier], minlength=len(keys)), 0 * n_words])),
+             pa.array(np.concatenate([np.bincount(which, minlength=len(keys)), n_words]))], names=["lang", "hash", "docs", "n"])
+
+    counted = (map_texts(docs.where("lang is not null").select("lang", "text"), count, "lang string, hash long, docs long, n long")
+               .groupBy("lang", "hash").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")))
+    frequent = counted.join(F.broadcast(sizes), "lang").where((F.col("docs") >= IN_DOCS * F.col("size")) | F.col("hash").isNull())
+    found: dict[str, list] = {}
+    for r in frequent.collect():
+        found.setdefault(r["lang"], []).append((r["hash"] is None, r["n"], r["hash"]))
+    lists = {}
+    for lang, rows in found.items():
+        total = sum(n for is_total, n, _ in rows if is_total)
+        top = sorted(((n, h) for is_total, n, h in rows if not is_total), reverse=True)[:FUNCTION_WORDS]
+        if top and sum(n for n, _ in top) >= LEAST_SHARE * total:
+            lists[lang] = np.array([h for _, h in top], dtype=np.int64).view(np.uint64)
+    return lists
+
+
+def _sentences(data: np.ndarray, spaces: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many sentences end in each text."""
+    last = np.ones(len(data), dtype=bool)
+    last[:-1] = spaces[1:]
+    last[bounds[1:][np.diff(bounds) > 0] - 1] = True
+    ends = last & _flags(data, b".!?")
+    for stop in _STOPS:
+        ends[2:] |= (data[:-2] == stop[0]) & (data[1:-1] == stop[1]) & (data[2:] == stop[2])
+    return _sums(ends, bounds)
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """doc_id and, per whole text, counts of words, characters, symbols, lines and repeats.
 
     n_repeat_words counts the words that lie in a window of three words which
     occurs twice or more in the text; n_dup_lines the lines with a word that
-    equal an earlier line.
+    equal an earlier line. has_list tells whether the function words of the
+    document's language are known.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct",
-             "n_capitals", "n_exclamations", "n_function_words"]
-    common = np.array(sorted({word_hash(w, fold=False) for w in FUNCTION_WORDS}), dtype=np.uint64)
+             "n_capitals", "n_exclamations", "n_function_words", "has_list", "n_sentences"]
+    lists = function_words(docs)
+    number = {lang: i for i, lang in enumerate(lists)}
+    common = np.concatenate([np.zeros(0, np.uint64), *(mixed(h + mixed(np.array([i], np.uint64))) for i, h in enumerate(lists.values()))])
 
     def measure(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
         words = split_words(texts, fold=False)
@@ -85,15 +134,18 @@ def text_measures(docs: DataFrame) -> DataFrame:
         _, earlier = _repeats(line_text[has_word], line_hash[has_word])
         n = len(texts)
         _, seen = _repeats(words.text, words.hash)
+        lang = np.array([number.get(x, -1) for x in rows.column("lang").to_pylist()], dtype=np.int64)
+        own = mixed(words.hash + mixed(lang.astype(np.uint64))[words.text])
         values = [words.counts(), _sums(lead & ~spaces, bounds), _sums(_flags(data, _SYMBOLS), bounds),
                   np.bincount(line_text[has_word][earlier], minlength=n), np.bincount(words.text[repeated], minlength=n),
                   np.bincount(line_text[has_word], minlength=n), np.bincount(words.text[~seen], minlength=n),
                   _sums((data >= 65) & (data <= 90), bounds), _sums(data == 33, bounds),
-                  np.bincount(words.text[np.isin(words.hash, common)], minlength=n)]
+                  np.bincount(words.text[np.isin(own, common)], minlength=n), (lang >= 0).astype(np.int64),
+                  _sentences(data, spaces, bounds)]
         return pa.RecordBatch.from_arrays([rows.column("doc_id"), *[pa.array(v, pa.int64()) for v in values]],
                                           names=["doc_id", *names])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), measure,
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "lang", "text"), measure,
                      ", ".join(["doc_id long", *[f"{n} long" for n in names]]))
 
 
@@ -128,17 +180,22 @@ def _vote(bad: Column, good: Column | None = None) -> Column:
 def quality_votes() -> dict[str, Column]:
     """The rules, each a vote from a document's measures.
 
-    Only running prose speaks for a text; the other rules know a fault when they see it
-    and abstain otherwise, since most texts lack most faults.
+    Only running prose speaks for a text, by its function words and by sentences of usual
+    length without stray symbols; the other rules know a fault when they see it and abstain otherwise, since most
+    texts lack most faults. Rules about words abstain where the language has no list.
     """
     words = F.greatest("n_words", F.lit(1))
     prose = F.col("n_function_words") / words
     distinct = F.col("n_distinct") / words
+    listed = F.col("has_list") == 1
+    symbols = F.col("n_symbols") > 0.1 * words
+    sentence = F.col("word_chars") / F.greatest("n_sentences", F.lit(1))
     return {
-        "function_words": _vote(prose < 0.03, prose > 0.06),
+        "function_words": _vote(listed & (prose < 0.03), listed & (prose > 0.06)),
+        "sentences": _vote(F.lit(False), (F.col("n_sentences") > 0) & sentence.between(15, 300) & ~symbols),
         "vocabulary": _vote(distinct < 0.3),
-        "word_length": _vote(~(F.col("word_chars") / words).between(3, 10)),
-        "symbols": _vote(F.col("n_symbols") > 0.1 * words),
+        "word_length": _vote(listed & ~(F.col("word_chars") / words).between(3, 10)),
+        "symbols": _vote(symbols),
         "repeated_lines": _vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
         "repeated_phrases": _vote(F.col("n_repeat_words") > 0.3 * words),
         "capitals": _vote(F.col("n_capitals") > 0.3 * F.col("word_chars")),

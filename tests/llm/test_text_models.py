@@ -1,6 +1,7 @@
 """Language identification, n-gram scores and quality rules."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -105,3 +106,25 @@ def test_quality_agrees_with_labels(spark, medium, no_docs):
     found = judged.where("not base_failed").toPandas()
     assert (found["kept"] == (found["quality"] == 1)).mean() > 0.95
     assert quality.judge_quality(no_docs).count() == 0
+
+
+def test_prose_of_any_language_stays(spark, medium):
+    given = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(5)
+    # Made-up prose: function words among random syllables, and a script without spaces.
+    russian = "и в не на что с по как это он к но из у за от так же для".split()
+
+    def sentence(lang):
+        if lang == "zh":
+            return "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.randrange(15, 40))) + "。"
+        words = [rng.choice(russian) if rng.random() < 0.3 else "".join(rng.choices("абвгдеиклмнопрст", k=7)) for _ in range(11)]
+        return " ".join(words) + ". "
+
+    n = given.count()
+    added = [(10**9 + i, ("\n" if lang == "zh" else "").join(sentence(lang) for _ in range(60)), lang)
+             for i, lang in enumerate(["ru", "zh", None] * (n // 3))]
+    judged = quality.judge_quality(given.unionByName(spark.createDataFrame(added, given.schema))).select("doc_id", "p_good")
+    new = judged.where(f"doc_id >= {10**9}").toPandas()
+    assert len(new) == len(added) and (new["p_good"] >= 0.5).mean() > 0.99
+    known = judged.join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").where("quality = 1").toPandas()
+    assert (known["p_good"] >= 0.5).mean() > 0.95

@@ -4,7 +4,9 @@ Only suffixes that begin at minimisers are kept: the places whose hash is least
 among their neighbours, which two copies of a passage choose alike. They are
 sorted over the whole corpus, in one range partitioning, so copies come to lie
 next to each other. Each suffix is compared with its neighbour only; a passage
-with a million copies gives a million pairs. The two texts of a pair are then
+with a million copies gives a million pairs. Where three or more suffixes begin
+alike, one that shares less may lie between two copies, so whole windows of the
+least length are sorted there too: equal ones always share a passage. The two texts of a pair are then
 compared word by word, and the match is extended left and right as far as it
 goes.
 
@@ -72,6 +74,34 @@ def sparse_suffixes(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                      "head long, next long, doc_id long, place int")
 
 
+def crowded_windows(docs: DataFrame, suffixes: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Windows of ``min_words`` around suffixes whose head three or more hold, with the columns of ``suffixes``.
+
+    A passage starts at most ``NEIGHBOURS`` - 1 words before its first minimiser,
+    so one of the windows that start there lies inside it.
+    """
+    crowded = suffixes.groupBy("head").count().where("count > 2")
+    places = suffixes.join(crowded, "head", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id")
+
+    def choose(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
+        words = split_words(texts)
+        windows, at = run_hashes(words, min_words)
+        near = np.zeros(len(words.hash) + 1, dtype=bool)
+        first = words.first()
+        for start, stop, held in zip(first, first[1:], rows.column("places").to_pylist()):
+            begin = (start + np.array(held)[:, None] - np.arange(NEIGHBOURS)).ravel()
+            near[begin[(begin >= start) & (begin < stop)]] = True
+        chosen = near[at]
+        text = words.text[at[chosen]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(windows[chosen].view(np.int64)), pa.array(np.zeros(len(text), dtype=np.int64)),
+             rows.column("doc_id").take(pa.array(text)), pa.array((at[chosen] - first[text]).astype(np.int32))],
+            names=["head", "next", "doc_id", "place"])
+
+    return map_texts(texts, choose, "head long, next long, doc_id long, place int")
+
+
 def neighbour_pairs(suffixes: DataFrame) -> DataFrame:
     """a, place_a, b, place_b: neighbours in the sorted suffix table that begin alike.
 
@@ -135,7 +165,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Passages that overlap in a document are one row. ``other_id`` is the
     smallest id of a neighbouring document that has a part of it too.
     """
-    pairs = stored(neighbour_pairs(sparse_suffixes(docs, min_words))
+    suffixes = stored(sparse_suffixes(docs, min_words), "suffixes")
+    pairs = stored(neighbour_pairs(suffixes).unionByName(neighbour_pairs(crowded_windows(docs, suffixes, min_words)))
                    .groupBy("a", "b", (F.col("place_a") - F.col("place_b")).alias("shift"))
                    .agg(F.sort_array(F.collect_set("place_a")).alias("places")), "pairs")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -124,7 +124,7 @@ def _window_hashes(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _windows(held: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, hash, check of the windows at ``places``."""
+    """doc_id, hash, check of the distinct windows at ``places``."""
 
     def find(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
         words = split_words(texts, fold=False)
@@ -135,7 +135,9 @@ def _windows(held: DataFrame, min_words: int) -> DataFrame:
         places, begin, end = lists.flatten(), words.first()[which], words.first()[which + 1]
         np.add.at(edge, np.minimum(begin + places.field("firsts").to_numpy(), end), 1)
         np.add.at(edge, np.minimum(begin + places.field("lasts").to_numpy() + 1, end), -1)
-        chosen = np.cumsum(edge)[at] > 0
+        chosen = np.flatnonzero(np.cumsum(edge)[at] > 0)
+        _, distinct = np.unique(mixed(hashes[chosen].view(np.uint64) + words.text[at[chosen]].astype(np.uint64) * _RUN), return_index=True)
+        chosen = chosen[distinct]
         return pa.RecordBatch.from_arrays(
             [rows.column("doc_id").take(pa.array(words.text[at[chosen]])), pa.array(hashes[chosen]), pa.array(check[chosen])],
             names=["doc_id", "hash", "check"])
@@ -175,7 +177,9 @@ def shortened_texts(docs: DataFrame, parsed: DataFrame, min_words: int = MIN_WOR
     places = stored(shared_places(named.join(copies, ["doc_id", "digest"], "left_anti")), "shared-places")
     held = stored(docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id"), "held-texts")
     windows = _windows(held, min_words)
-    earlier = windows.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Stored, so that Spark can split the many rows of a common window when it joins them.
+    earlier = stored(windows.groupBy("hash", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                     .where("low < high").drop("high"), "earlier-windows")
     repeats = (windows.join(earlier, ["hash", "check"]).where("doc_id > low")
                .groupBy("doc_id").agg(F.collect_set("hash").alias("repeats")))
     cut = _cut(held.drop("places").join(repeats, "doc_id"), min_words).where("n_removed > 0")

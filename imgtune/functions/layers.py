@@ -36,6 +36,30 @@ def conv_forward(x: np.ndarray, w: np.ndarray, b: np.ndarray, stride: int = 1, p
     return out.reshape(n, ho, wo, out_c).transpose(0, 3, 1, 2), cols
 
 
+def conv_by_taps(x: np.ndarray, w: np.ndarray, b: np.ndarray, pad: int = 1, columns: int = 2048) -> np.ndarray:
+    """``conv_forward`` of one (C, H, W) image with stride 1, in its own precision and little memory.
+
+    The padded image is one long row per channel, in which every kernel place is
+    the same row read from another offset. So nothing is unfolded: each place adds
+    one matrix product, over ``columns`` output pixels at a time.
+    """
+    c, h, wd = x.shape
+    out_c, _, kh, kw = w.shape
+    width, rows = wd + 2 * pad, h + 2 * pad - kh + 1
+    flat = np.zeros((c, (h + 2 * pad) * width + kw - 1), dtype=x.dtype)
+    flat[:, :(h + 2 * pad) * width].reshape(c, -1, width)[:, pad:pad + h, pad:pad + wd] = x
+    taps = np.ascontiguousarray(w.transpose(2, 3, 0, 1), dtype=x.dtype)
+    out = np.empty((out_c, rows * width), dtype=x.dtype)
+    out[...] = b[:, None]
+    for start in range(0, rows * width, columns):
+        part = out[:, start:start + columns]
+        for i in range(kh):
+            for j in range(kw):
+                begin = start + i * width + j
+                part += taps[i, j] @ flat[:, begin:begin + part.shape[1]]
+    return out.reshape(out_c, rows, width)[:, :, :width - kw + 1]
+
+
 def conv_backward(dout: np.ndarray, cols: np.ndarray, x_shape, w: np.ndarray,
                   stride: int = 1, pad: int = 1, input_grad: bool = True):
     """(dx, dw, db); dx is None when ``input_grad`` is false (the first layer)."""
@@ -88,6 +112,17 @@ def pool_forward(x: np.ndarray, kernel: int = 2, stride: int = 2):
     return out, arg
 
 
+def pool_maxima(x: np.ndarray, kernel: int, stride: int) -> np.ndarray:
+    """The output of ``pool_forward`` for one (C, H, W) image, in its own precision."""
+    c, h, w = x.shape
+    ho, wo = pool_output_side(h, kernel, stride), pool_output_side(w, kernel, stride)
+    padded = np.full((c, (ho - 1) * stride + kernel, (wo - 1) * stride + kernel), -np.inf, dtype=x.dtype)
+    h, w = min(h, padded.shape[1]), min(w, padded.shape[2])
+    padded[:, :h, :w] = x[:, :h, :w]
+    places = [padded[:, i:i + stride * ho:stride, j:j + stride * wo:stride] for i in range(kernel) for j in range(kernel)]
+    return np.maximum.reduce(places)
+
+
 def pool_backward(dout: np.ndarray, arg: np.ndarray, x_shape, kernel: int = 2):
     n, c, h, w = x_shape
     _, _, ho, wo = dout.shape

@@ -7,6 +7,8 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Hold a session setting while jobs run, then restore what was there."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``imgtune`` importable in Python workers started from any folder.
 

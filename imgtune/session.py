@@ -67,6 +67,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def fresh_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new scratch folder for tables that nothing reads later; what was written there is deleted at the end."""
+    folder = scratch_path(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Hold a session setting while jobs run, then restore what was there."""

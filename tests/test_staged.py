@@ -5,7 +5,7 @@ import pytest
 
 from imgtune.functions import layers as L
 from imgtune.operators.network import network_from_rows, params_to_table
-from imgtune.operators.staged import STAGE_PARAMS, _size, apply_in_stages, output_shape, plan_stages
+from imgtune.operators.staged import STAGE_PARAMS, _size, apply_in_stages, multiply_adds, output_shape, plan_stages
 
 WIDTHS = {"conv1": 6, "conv2": 5, "fc6": 40, "fc7": 30, "fc8": 10}
 
@@ -58,7 +58,7 @@ def test_the_full_network_takes_few_stages():
     network = network_from_rows([
         {"position": i, "layer": f"layer{i}", "kind": kind, "n_out": n or None, "side": 224, "kernel": k, "stride": s, "pad": p}
         for i, ((kind, k, s, p), n) in enumerate(zip(kinds, [3, *widths, 0, 4096, 4096, 1000, 0]))])
-    assert network.n_params() == 135_313_473
+    assert network.n_params() == 135_313_473 and round(multiply_adds(network) / 1e7) == 1548
     stages = plan_stages(network)
     assert len(stages) == 6 and STAGE_PARAMS * 4 == 128 << 20
     shape = stages[0].shape

@@ -73,7 +73,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     marked = stored(exact_copies(docs).select("doc_id", "kept"), "copy-marks")
     if not marked.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
         return _first_rows(docs)
-    return docs.join(marked.where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    # A table of their own: while these ids are few enough to broadcast, the texts need not move.
+    dropped = stored(marked.where("not kept").select("doc_id"), "dropped-copies")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def _first_rows(docs: DataFrame) -> DataFrame:

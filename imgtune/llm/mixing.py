@@ -21,6 +21,8 @@ from imgtune.llm.running import with_running_total
 from imgtune.llm.tables import read_text_table
 from imgtune.session import stored
 
+#: Decides the order in which a source's documents are drawn.
+SEED = 11
 #: A source is repeated at most so often.
 MAX_REPEATS = 3
 #: Slots per unit of virtual time, and per source's shuffled order, for running totals.
@@ -65,12 +67,17 @@ def source_targets(sizes: DataFrame, weights: DataFrame | None = None, max_repea
                        .cast("double").alias("target"))
 
 
-def mix_order(units: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = 11) -> DataFrame:
-    """The mix: one row (identity, source, size, pass, finish) per copy drawn; it runs by ``finish``.
+def _shuffled(seed: int, identity: Column) -> Column:
+    """A document's place in the shuffled order of its source."""
+    return F.xxhash64(F.lit(seed), identity)
+
+
+def mix_order(units: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """The mix: one row (identity, source, size, pass, shuffled, finish) per copy drawn; it runs by ``finish``.
 
     ``units`` (identity, source, size) must be a stored table.
     """
-    queued = units.where("size > 0").withColumn("shuffled", F.xxhash64(F.lit(seed), "identity"))
+    queued = units.where("size > 0").withColumn("shuffled", _shuffled(seed, F.col("identity")))
     queued = queued.withColumn("slot", F.shiftright("shuffled", 52))
     queued = with_running_total(queued, F.col("size"), ["source"], "slot", ["shuffled", "identity"], "sent")
     named = targets.withColumnRenamed("source", "of")
@@ -79,21 +86,29 @@ def mix_order(units: DataFrame, targets: DataFrame, max_repeats: int = MAX_REPEA
               .withColumn("pass", F.explode(passes))
               .withColumn("finish", (F.col("pass") * F.col("source_size") + F.col("sent")) / F.col("target"))
               .where("finish < 2")
-              .select("identity", "source", "size", "pass", "finish", F.floor(F.col("finish") * SLOTS).alias("slot")))
+              .select("identity", "source", "size", "pass", "shuffled", "finish", F.floor(F.col("finish") * SLOTS).alias("slot")))
     copies = with_running_total(stored(copies, "copies"), F.col("size"), [], "slot",
                                 ["finish", "source", "pass", "identity"], "spent")
     budget = targets.agg(F.sum("source_size").alias("budget"))
     return copies.crossJoin(F.broadcast(budget)).where("spent <= budget").select(
-        "identity", "source", "size", "pass", "finish")
+        "identity", "source", "size", "pass", "shuffled", "finish")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """For each row of ``docs``: doc_id, source, identity, size, source_size, target, times drawn."""
+def _sizes_and_targets(docs: DataFrame, weights: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     sizes = stored(docs.select("doc_id", "source", _identity().alias("identity"),
                                word_count(F.col("text")).alias("size")), "sizes")
-    units = stored(sizes.groupBy("identity", "source").agg(F.sum("size").alias("size")), "units")
-    targets = stored(source_targets(sizes, weights), "targets")
-    drawn = (mix_order(units, targets).groupBy("identity", "source").agg(F.count("*").alias("times"))
+    return sizes, stored(source_targets(sizes, weights), "targets")
+
+
+def _units(sizes: DataFrame) -> DataFrame:
+    """What is drawn together: the rows that share identity and source."""
+    return stored(sizes.groupBy("identity", "source").agg(F.sum("size").alias("size")), "units")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+    """For each row of ``docs``: doc_id, source, identity, size, source_size, target, times drawn."""
+    sizes, targets = _sizes_and_targets(docs, weights)
+    drawn = (mix_order(_units(sizes), targets).groupBy("identity", "source").agg(F.count("*").alias("times"))
              .withColumnsRenamed({"identity": "drawn", "source": "drawn_from"}))
     named = targets.withColumnRenamed("source", "of")
     return (sizes.join(named, F.col("source").eqNullSafe(F.col("of")), "left")
@@ -102,15 +117,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
                     F.coalesce("times", F.lit(0)).alias("times")))
 
 
-def apply_mix(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
+def apply_mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = SEED) -> DataFrame:
     """``docs`` as the mix draws them: each row as often as it is drawn, all columns kept."""
-    drawn = (mix_sources(docs, weights).where("times > 0")
-             .select(F.col("identity").alias("_identity"), F.col("source").alias("_source"), "times").distinct()
-             .withColumnRenamed("times", "_times"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       _identity().alias("identity"), F.col("source").alias("source"))
-    return (rows.join(drawn, (F.col("identity") == F.col("_identity")) & F.col("source").eqNullSafe(F.col("_source")))
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("row.*"))
+    sizes, targets = _sizes_and_targets(docs, weights)
+    # What is drawn of a source is a prefix of its queue. So its last copy tells how often each document is drawn,
+    # and only one row per source has to meet the texts.
+    last = stored(mix_order(_units(sizes), targets, seed=seed).groupBy(F.col("source").alias("of"))
+                  .agg(F.max(F.struct("pass", "shuffled", "identity")).alias("last")), "last-copies")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), _identity().alias("identity"),
+                       F.col("source").alias("source")).where(word_count(F.col("row.text")) > 0)
+    reached = F.struct(_shuffled(seed, F.col("identity")), "identity") <= F.struct("last.shuffled", "last.identity")
+    times = F.col("last.pass") + F.when(reached, 1).otherwise(0)
+    return (rows.join(last, F.col("source").eqNullSafe(F.col("of"))).withColumn("times", times).where("times > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def mixing_report(spark: SparkSession, folder: str) -> DataFrame:

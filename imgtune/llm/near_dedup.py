@@ -70,7 +70,7 @@ class CirculantMinHash:
 
 
 def _signed(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set, and its buckets."""
+    """doc_id, a hash of the text, n_shingles, a 128-bit digest of the set, and its buckets."""
     made: list[CirculantMinHash] = []
 
     def sign(rows: pa.RecordBatch, texts: pa.Array) -> pa.RecordBatch:
@@ -83,11 +83,11 @@ def _signed(docs: DataFrame, words_per_shingle: int) -> DataFrame:
                           .tobytes())
             buckets.append(made[0].buckets(shingles).view(np.int64) if n[-1] else None)
         return pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-             pa.array(buckets, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "buckets"])
+            [rows.column("doc_id"), rows.column("text_hash"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
+             pa.array(buckets, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "digest", "buckets"])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), sign,
-                     "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")), sign,
+                     "doc_id long, text_hash long, n_shingles long, digest binary, buckets array<long>")
 
 
 def _shingles(docs: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -146,7 +146,7 @@ def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, component_id, kept and text_hash for every row of ``docs`` (doc_id, text).
 
     Documents are linked when their shingle sets overlap by ``percent`` of
     their union or more; component_id is the smallest doc_id reachable.
@@ -206,18 +206,23 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     named = stored(named.where("copies > 1 or component <> id")
                    .select("digest", F.coalesce("component", "id").alias("component")), "near-groups")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
+    return (signed.select("doc_id", "text_hash", "n_shingles", "digest").join(named, "digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    component.eqNullSafe(F.col("doc_id")).alias("kept")))
+                    component.eqNullSafe(F.col("doc_id")).alias("kept"), "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, all columns kept."""
-    marked = stored(near_duplicates(docs, words_per_shingle, percent), "near-marks")
-    dropped = marked.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near-duplicates, all columns kept.
+
+    Different texts that share an id all stay, as a link doesn't tell which of them is meant.
+    """
+    marked = near_duplicates(docs, words_per_shingle, percent).where("not kept")
+    # A table of their own: while these ids are few enough to broadcast, the texts need not move.
+    dropped = stored(marked.groupBy(F.col("doc_id").alias("_id")).agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+                     .where("low = high").select("_id"), "dropped-near-copies")
+    return docs.join(dropped, F.col("doc_id").cast("long") == F.col("_id"), "left_anti").select(docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles, directly or in a chain."""
-    return near_duplicates(read_text_table(spark, folder, "documents"), words_per_shingle=3, percent=85)
+    return near_duplicates(read_text_table(spark, folder, "documents"), words_per_shingle=3, percent=85).drop("text_hash")

@@ -39,7 +39,7 @@ from imgtune.llm.words import Words, mixed, split_words, text_slices
 from imgtune.session import ship_package, stored
 
 #: The most bytes of filter that are broadcast at once.
-FILTER_BYTES = 96 << 20
+FILTER_BYTES = 64 << 20
 #: Bits of filter for each entry, of which it sets four in one 64-bit word.
 BITS_PER_ENTRY = 12
 #: Slots of the table of exact counts.

@@ -40,7 +40,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A block ends when it lists so many distinct groups, or covers so many bytes of text.
 BLOCK_GROUPS, BLOCK_BYTES = 1 << 18, 64 << 20
 
-ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, codes array<int>, "
+ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, block long, codes binary, "
            "listed array<struct<code: int, pair: long, n: long>>")
 
 
@@ -72,6 +72,15 @@ class TokenizerPair:
         return a, b
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: most others are zero then and compress to nothing."""
+    return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(codes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(codes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every token of A and of B the last B token of its group, from the bytes where tokens end."""
     n = len(ends_a)
@@ -130,7 +139,7 @@ class Block:
 
 
 _TYPES = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
-          "groups": pa.string(), "block": pa.int64(), "codes": pa.list_(pa.int32()),
+          "groups": pa.string(), "block": pa.int64(), "codes": pa.binary(),
           "listed": pa.list_(pa.struct([("code", pa.int32()), ("pair", pa.int64()), ("n", pa.int64())]))}
 
 
@@ -143,7 +152,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> D
 
     A document's row has doc_id, the numbers of tokens, groups and overlapping
     token pairs, ``groups`` as ``a1,a2|b1;a3|b2,b3`` (ids of A, then of B), and
-    ``codes``, its groups as numbers in the list of its ``block``. A block's row
+    ``codes``, its groups as ``packed`` numbers in the list of its ``block``. A block's row
     has only ``block`` and ``listed``: the id pairs (A's id in the upper 32 bits)
     of each code, and how often the code occurs.
     """
@@ -169,7 +178,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: bytes) -> D
                 yield _rows(len(texts), doc_id=batch.column("doc_id").slice(start, len(texts)), n_a=pa.array(n_a), n_b=pa.array(n_b),
                             n_groups=pa.array(n_groups), n_links=pa.array(n_a + n_b - n_groups), groups=pa.array(groups, pa.string()),
                             block=pa.array(np.full(len(texts), block.number)),
-                            codes=pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(codes)))
+                            codes=pa.array([packed(codes[i:j]) for i, j in zip(bounds, bounds[1:])], pa.binary()))
                 block.bytes += texts.nbytes
                 if len(block.text) >= BLOCK_GROUPS or block.bytes >= BLOCK_BYTES:
                     yield block.listed()
@@ -206,10 +215,9 @@ def link_support(aligned: DataFrame) -> DataFrame:
     kept = [c for c in documents.columns if c not in ("block", "codes")]
 
     def add_up(texts: pa.Table, codes: pa.Table) -> pa.Table:
-        texts = texts.combine_chunks()
-        found = texts["codes"].combine_chunks()
-        ends = np.cumsum(found.value_lengths().to_numpy())
-        at = found.flatten().to_numpy()
+        found = [unpacked(codes) for codes in texts["codes"].to_pylist()]
+        ends = np.cumsum([len(x) for x in found], dtype=np.int64)
+        at = np.concatenate([np.zeros(0, np.uint32), *found])
         sums = []
         for name in ("best", "count"):
             of_code = np.zeros(codes.num_rows + 1, dtype=np.int64)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from imgtune.llm.tables import map_texts, read_text_table
 
 #: Words remembered per task; when full, it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Above this many parts a scan per merge costs more than a heap.
 SHORT_WORD = 200
 #: A pair's rank and the token it makes are one number, so that ranks compare fast.

@@ -174,7 +174,11 @@ def shortened_texts(docs: DataFrame, parsed: DataFrame, min_words: int = MIN_WOR
     earliest = named.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
     copies = stored(named.select("doc_id", "digest").join(earliest, "digest").where("doc_id > earliest")
                     .select("doc_id", "digest").distinct(), "whole-copies")
-    places = stored(shared_places(named.join(copies, ["doc_id", "digest"], "left_anti")), "shared-places")
+    # Only ids, so that Spark can broadcast more of them. Where an id has other texts too, these must still be searched.
+    single = named.select("doc_id", "digest").join(copies.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min("digest").alias("low"), F.max("digest").alias("high")).where("low = high")
+    copied = stored(single.select("doc_id"), "copied-ids")
+    places = stored(shared_places(named.join(copied, "doc_id", "left_anti")), "shared-places")
     held = stored(docs.select(F.col("doc_id").cast("long"), "text").join(places, "doc_id"), "held-texts")
     windows = _windows(held, min_words)
     # Stored, so that Spark can split the many rows of a common window when it joins them.

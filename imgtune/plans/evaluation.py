@@ -20,15 +20,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from imgtune.functions.hashing import unit_hash
+from imgtune.functions.paths import label_from_path
 from imgtune.functions.ranking import label_rank, label_score, predicted_class
 from imgtune.operators import metrics
 from imgtune.operators.folders import inspect_tree, valid_tensors, write_rejects
 from imgtune.operators.images import decode_images
+from imgtune.operators.neighbours import nearest_neighbours
 from imgtune.operators.network import MAX_PARAMS, Network, collect_params, load_network
 from imgtune.operators.scoring import apply_network, apply_networks
 from imgtune.operators.validation import valid_files
 from imgtune.session import scratch_path, stored
 from imgtune.sources import checkpoints as ck
+from imgtune.sources.runs import read_run, write_run
 from imgtune.sources.tables import read_table
 
 # The fine-tuning run whose snapshots the reports score by default.
@@ -140,8 +143,8 @@ def top5_predictions(spark: SparkSession, root: str, output_dir: str | None = No
     """Write and return the five best classes per file with their log-probabilities."""
     out = output_dir or scratch_path(spark, "top5-predictions")
     table = metrics.top5_table(scored_files(spark, root, run, iteration))
-    table.write.parquet(out)
-    return spark.read.parquet(out)
+    write_run(table, out)
+    return read_run(spark, out)
 
 
 def batch_predict_job(spark: SparkSession, root: str, output_dir: str | None = None,
@@ -152,8 +155,8 @@ def batch_predict_job(spark: SparkSession, root: str, output_dir: str | None = N
     network = network_of(spark, root)
     _, params = snapshot_params(spark, root, network, run, iteration, require_commit=True)
     scored = scored_files(spark, root, method=method, params=params, network=network)
-    metrics.top5_table(scored).write.parquet(out)
-    return spark.read.parquet(out)
+    write_run(metrics.top5_table(scored), out)
+    return read_run(spark, out)
 
 
 def misclassified_images(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
@@ -272,6 +275,21 @@ def extract_features(spark: SparkSession, root: str, until: str = "relu7",
         "path", "label", "features")
 
 
+def similar_images(spark: SparkSession, root: str, output_dir: str | None = None, k: int = 5,
+                   until: str = "relu7", run: str = DEFAULT_RUN, iteration: int = DEFAULT_ITERATION) -> DataFrame:
+    """Write and return the ``k`` files most alike to every valid file in the network's features.
+
+    Serves search by example, and shows on what a prediction may rest. Other
+    paths with the same content count as neighbours, at distance 0.
+    """
+    out = output_dir or scratch_path(spark, "similar-images")
+    features = extract_features(spark, root, until, run, iteration)
+    near = nearest_neighbours(features.select(F.col("path").alias("id"), "features"), k)
+    write_run(near.select(F.col("id").alias("path"), "rank", "neighbour",
+                          label_from_path(F.col("neighbour"), "null").alias("neighbour_label"), "distance"), out)
+    return read_run(spark, out)
+
+
 def validate_epochs(spark: SparkSession, root: str, run: str = DEFAULT_RUN,
                     max_params: int = MAX_PARAMS) -> DataFrame:
     """Accuracy and loss of every committed end-of-epoch snapshot of a run.
@@ -367,7 +385,7 @@ def evaluate_ingested(spark: SparkSession, ingest_dir: str, root: str, run: str
     """
     network = network_of(spark, root)
     _, params = snapshot_params(spark, root, network, run, iteration, require_commit=True)
-    clean = (spark.read.parquet(f"{ingest_dir}/files").where(F.col("status") == "clean")
+    clean = (read_run(spark, f"{ingest_dir}/files").where(F.col("status") == "clean")
              .select("path", "label", "content"))
     tensors = decode_images(clean, outputs=("prepared",), side=network.side, method=method,
                             drop_content=True).select("path", "label", "values")

@@ -9,6 +9,7 @@ from imgtune.operators import weights as W
 from imgtune.plans.evaluation import DEFAULT_ITERATION, DEFAULT_RUN, network_of
 from imgtune.session import scratch_path
 from imgtune.sources import checkpoints as ck
+from imgtune.sources.runs import read_run, write_run
 from imgtune.sources.tables import read_table
 
 
@@ -73,9 +74,14 @@ def init_weights(spark: SparkSession, root: str, class_num: int = 257, seed: int
     return W.init_weights(spark, network_of(spark, root, class_num), seed)
 
 
-def transfer_weights(spark: SparkSession, root: str, class_num: int = 257, seed: int = 123) -> DataFrame:
+def transfer_weights(spark: SparkSession, root: str, class_num: int = 257, seed: int = 123,
+                     output_dir: str | None = None) -> DataFrame:
     """Copy pre-trained weights by layer name into a fresh network and report it.
 
+    The new weights are written to ``<output_dir>/weights``, the pre-trained
+    layers that found no use to ``<output_dir>/unused_layers`` (both read with
+    :func:`imgtune.sources.runs.read_run`).
+
     One row per target layer: where its weights came from, how many units it
     has, and whether every weight and bias equals the pre-trained one.
     """
@@ -83,6 +89,10 @@ def transfer_weights(spark: SparkSession, root: str, class_num: int = 257, seed:
     fresh = W.init_weights(spark, network, seed)
     pretrained = read_table(spark, root, "pretrained_weights")
     merged, report, unused = W.transfer_weights(fresh, pretrained)
+    out = output_dir or scratch_path(spark, "transferred")
+    write_run(unused, f"{out}/unused_layers")
+    write_run(merged, f"{out}/weights")
+    merged = read_run(spark, f"{out}/weights")
     pre = W.dedupe_units(pretrained).select(
         "layer", "unit", F.col("weight").alias("p_weight"), F.col("bias").alias("p_bias"))
     same = (merged.join(pre, ["layer", "unit"], "left")

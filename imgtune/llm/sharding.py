@@ -21,27 +21,31 @@ from imgtune.llm.running import with_running_total
 from imgtune.llm.tables import read_text_table
 from imgtune.session import stored
 
+#: At least so many blocks are made, and more where they would hold over BLOCK_ROWS rows each.
 BLOCKS = 1024
-#: NumPy draws exactly up to populations of this size.
-_EXACT = 10**9
+BLOCK_ROWS = 1 << 18
 
 
-def _drawn(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """How many of ``n`` rows drawn from good + bad are good."""
-    if good + bad < _EXACT:
-        return int(rng.hypergeometric(good, bad, n)) if n else 0
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn from good + bad are good, for populations of any size.
+
+    The ratio of neighbouring probabilities is simple, so they follow from each
+    other. Those over 40 standard deviations from the likeliest number are too
+    small for any random number to hit.
+    """
     total = good + bad
-    share = good / total
-    spread = (n * share * (1 - share) * (total - n) / (total - 1)) ** 0.5
-    return int(min(max(round(rng.normal(n * share, spread)), 0, n - bad), n, good))
+    likeliest = (n + 1) * (good + 1) // (total + 2)
+    reach = 40 * (1 + int((n * (good / total) * (bad / total)) ** 0.5)) if total else 0
+    first, last = max(0, n - bad, likeliest - reach), min(n, good, likeliest + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    ratios = np.log((good - k) / (k + 1)) + np.log((n - k) / (bad - n + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(ratios)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return first + int(np.searchsorted(below, rng.random() * below[-1], side="right"))
 
 
 def communication_matrix(blocks: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows sent from each block to each shard; sums over blocks differ by one at most.
-
-    Above a billion rows the normal law stands in for the hypergeometric one,
-    which it matches there to rounding; all sums stay exact.
-    """
+    """Rows sent from each block to each shard; sums over blocks differ by one at most."""
     rng = np.random.default_rng(seed)
     total = sum(blocks)
     room = [total // shards + (s < total % shards) for s in range(shards)]
@@ -50,14 +54,15 @@ def communication_matrix(blocks: list[int], shards: int, seed: int) -> np.ndarra
         rest = sum(room)
         for s in range(shards):
             rest -= room[s]
-            sent = _drawn(rng, room[s], rest, n) if rest else n
+            sent = hypergeometric(rng, room[s], rest, n)
             matrix[b, s] = sent
             room[s] -= sent
             n -= sent
     return matrix
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 5, blocks: int = BLOCKS) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 5, blocks: int = BLOCKS,
+                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot``, the place in it from 0.
 
     Columns of these names in ``rows`` are replaced.
@@ -65,16 +70,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 5, blocks
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
     packed = rows.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
     packed = stored(packed.withColumn("key", F.xxhash64(F.lit(seed), "row"))
-                    .withColumn("block", F.pmod("key", F.lit(blocks)).cast("int"))
                     .withColumn("order", F.xxhash64(F.lit(seed + 1), "key")), "blocks")
+    blocks = max(blocks, -(-packed.count() // block_rows))
+    packed = packed.withColumn("block", F.pmod("key", F.lit(blocks)).cast("int"))
     sizes = {r["block"]: r["count"] for r in packed.groupBy("block").count().collect()}
     present = sorted(sizes)
     cuts = np.cumsum(communication_matrix([sizes[b] for b in present], shards, seed), axis=1)
-    schema = T.StructType([T.StructField("of_block", T.IntegerType()), T.StructField("cuts", T.ArrayType(T.LongType()))])
+    schema = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("cuts", T.ArrayType(T.LongType()))])
     plan = rows.sparkSession.createDataFrame([(b, c.tolist()) for b, c in zip(present, cuts)], schema)
 
     placed = packed.withColumn("place", F.row_number().over(Window.partitionBy("block").orderBy("order", "key")))
-    dealt = (placed.join(F.broadcast(plan), F.col("block") == F.col("of_block"))
+    # The rows are already sorted into their blocks, so only the plan, which grows with the number of blocks, moves.
+    dealt = (placed.join(plan, "block")
              .withColumn("shard", F.size(F.filter("cuts", lambda c: c < F.col("place"))))
              .select("row", "shard", F.xxhash64(F.lit(seed + 2), "key", "place").alias("order")))
     dealt = stored(dealt.withColumn("part", F.shiftright("order", 54)), "exchanged")

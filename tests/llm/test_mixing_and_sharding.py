@@ -1,5 +1,8 @@
 """Mixes reach their targets and rerun alike; shards are exact and hold every row once."""
 
+import zlib
+from math import comb
+
 import numpy as np
 
 from imgtune.llm import mixing, sharding
@@ -52,6 +55,18 @@ def test_communication_matrix_has_exact_sums():
     assert large.sum(axis=1).tolist() == [3 * 10**9, 10**9 + 1] and np.ptp(large.sum(axis=0)) <= 1
 
 
+def test_draws_follow_the_hypergeometric_law():
+    rng = np.random.default_rng(2)
+    for good, bad, n in [(6, 9, 5), (1, 30, 12), (40, 2, 41), (7, 0, 3), (0, 7, 3), (0, 0, 0)]:
+        drawn = np.bincount([sharding.hypergeometric(rng, good, bad, n) for _ in range(20000)], minlength=n + 1)
+        law = [comb(good, k) * comb(bad, n - k) / comb(good + bad, n) for k in range(n + 1)]
+        np.testing.assert_allclose(drawn / 20000, law, atol=0.015)
+    # Far above a billion rows: mean and spread.
+    good, bad, n = 10**12, 3 * 10**12, 10**6
+    drawn = [sharding.hypergeometric(rng, good, bad, n) for _ in range(2000)]
+    assert abs(np.mean(drawn) - n / 4) < 50 and abs(np.std(drawn) / (n * 3 / 16) ** 0.5 - 1) < 0.1
+
+
 def test_shards_hold_every_row_once(docs, rows, no_docs):
     repeated = docs.unionByName(docs)
     dealt = sharding.shuffle_into_shards(repeated, shards=5)
@@ -61,3 +76,19 @@ def test_shards_hold_every_row_once(docs, rows, no_docs):
     slots = [sorted(r["slot"] for r in found if r["shard"] == s) for s in range(5)]
     assert all(s == list(range(len(s))) for s in slots) and max(map(len, slots)) - min(map(len, slots)) <= 1
     assert sharding.shuffle_into_shards(no_docs).count() == 0
+
+
+def test_more_rows_make_more_blocks(docs, rows):
+    found = sharding.shuffle_into_shards(docs, shards=3, blocks=1, block_rows=4).collect()
+    assert sorted(r["doc_id"] for r in found) == sorted(r[0] for r in rows)
+    counts = np.bincount([r["shard"] for r in found], minlength=3)
+    assert np.ptp(counts) <= 1
+
+
+def test_report_equals_plain_sizes_and_checksums(spark, tmp_path):
+    texts = {1: "naïve text", 2: "", 3: None, 4: "same", 5: "same"}
+    spark.createDataFrame([(i, t, None, "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    for r in sharding.shard_report(spark, str(tmp_path)).collect():
+        data = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"], r["law"]) == (len(data) + 1, zlib.crc32(data), "rows")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from imgtune.functions.paths import LAST_CLASS, label_from_path, label_in_range
 from imgtune.functions.ranking import label_rank, predicted_class
+from imgtune.operators.arrow import small_batches
 from imgtune.operators.classifier import PENALTY, LinearClassifier, train_classifier
 from imgtune.operators.folders import inspect_folders, valid_tensors, write_rejects
 from imgtune.operators.images import decode_images
@@ -56,7 +57,8 @@ def feature_classifier_job(spark: SparkSession, root: str, output_dir: str | Non
     inspected = inspect_folders(read_table(spark, root, "jpeg_files"), folders, network, LAST_CLASS, method=method)
     write_rejects(inspected, out)
     tensors = inspected.where("reason is null").select("folder", "path", "label", "values")
-    features = stored(apply_network(tensors, network, params, until=until, output="features"), "features")
+    with small_batches(spark):
+        features = stored(apply_network(tensors, network, params, until=until, output="features"), "features")
     classifier = train_classifier(features.where("folder = 'train'"), penalty)
     classifier.save(spark, f"{out}/classifier")
     every = spark.createDataFrame([(f,) for f in folders], "folder string")
@@ -95,8 +97,9 @@ def cross_validate_job(spark: SparkSession, root: str, output_dir: str | None =
     files = valid_files(read_table(spark, root, "image_files"), outputs=("prepared",), with_digest=True,
                         side=network.side, method="nearest")
     fold = (F.conv(F.substring("content_md5", 1, 8), 16, 10).cast("long") % FOLDS).cast("int")
-    features = stored(apply_network(files.select("path", "label", fold.alias("fold"), "values"), network, params, until=until,
-                                    output="features"), "features")
+    tensors = files.select("path", "label", fold.alias("fold"), "values")
+    with small_batches(spark):
+        features = stored(apply_network(tensors, network, params, until=until, output="features"), "features")
     parts = []
     for i in range(FOLDS):
         classifier = train_classifier(features.where(F.col("fold") != i), penalty)

@@ -104,3 +104,20 @@ def test_unlabelled_files_get_a_class(spark, request, folder):
     assert found.keys() == {r["path"] for r in inspected.collect()}
     names = {r["label"]: (r["folder"], r["name"]) for r in read_table(spark, root, "image_classes").collect()}
     assert all((r["folder"], r["name"]) == names[r["predicted"]] and 0 < r["confidence"] <= 1 for r in found.values())
+
+
+def test_images_reach_python_in_small_batches(spark, small, monkeypatch):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, held = spark.conf.get(key), []
+
+    class Seen(Exception):
+        pass
+
+    def seen(df, name):
+        held.append((name, int(spark.conf.get(key))))
+        raise Seen
+
+    monkeypatch.setattr(classifiers, "stored", seen)
+    with pytest.raises(Seen):
+        classifiers.cross_validate_job(spark, small)
+    assert held == [("features", 256)] and spark.conf.get(key) == usual

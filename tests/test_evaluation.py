@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from imgtune.operators import metrics
 from imgtune.plans import evaluation
+from imgtune.session import stored
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +180,17 @@ def test_epochs_score_alike_together_and_one_by_one(spark, small):
     assert together == alone and len(together) > 1
     last = {r["metric"]: r["accuracy"] for r in evaluation.evaluate_model(spark, small).collect()}
     assert {together[-1]["top1"], together[-1]["top5"]} == set(last.values())
+
+
+def test_a_sample_reaches_python_in_small_batches(spark, small, monkeypatch):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual, held = spark.conf.get(key), []
+
+    def seen(df, name):
+        held.append((name, int(spark.conf.get(key))))
+        return stored(df, name)
+
+    monkeypatch.setattr(evaluation, "stored", seen)
+    found = evaluation.approx_top1_estimate(spark, small, fraction=1.0).collect()[0]
+    assert held == [("sampled", 256)] and spark.conf.get(key) == usual
+    assert 0 <= found["correct"] <= found["sampled"] and found["sampled"] > 0

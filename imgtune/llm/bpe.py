@@ -19,6 +19,7 @@ import json
 import os
 import re
 import unicodedata
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +139,8 @@ class _KnownWords(dict):
 
     def __init__(self, bpe: WordBpe) -> None:
         super().__init__()
-        self.bpe = bpe
+        # A weak reference, so that an encoder and its words are freed as soon as their task ends.
+        self.bpe = weakref.proxy(bpe)
 
     def __missing__(self, piece: str) -> bytes:
         ids: list[int] = []

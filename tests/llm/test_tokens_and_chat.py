@@ -1,6 +1,8 @@
 """Token ids against the tokenizers library; chat formatting round trips."""
 
+import gc
 import os
+import weakref
 
 import numpy as np
 import pytest
@@ -15,6 +17,18 @@ CODEC = bpe.WordBpe(bpe.read_vocabulary(None, VOCABULARY))
 LIBRARY = Tokenizer.from_file(VOCABULARY)
 
 
+def test_an_encoder_is_freed_without_the_garbage_collector():
+    codec = bpe.WordBpe(bpe.read_vocabulary(None, VOCABULARY))
+    assert codec.encode("some words") == CODEC.encode("some words")
+    left = weakref.ref(codec)
+    gc.disable()
+    try:
+        del codec
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 # Libraries know different versions of Unicode, so characters it hasn't assigned are left out.
 assigned = st.characters(exclude_categories=("Cn", "Cs"))
 with_specials = st.lists(st.sampled_from(["<|endoftext|>", "Thing", " "])).map("".join)

@@ -135,3 +135,17 @@ def test_pool_matches_loops(shape):
     x = np.random.default_rng(2).normal(size=shape)
     fast, _ = L.pool_forward(x, 2, 2)
     assert np.allclose(fast, naive_pool(x, 2))
+
+
+def test_convolution_of_strided_input():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(7, 9, 3, 2)).transpose(3, 2, 0, 1)
+    w, b = rng.normal(size=(4, 3, 3, 3)), rng.normal(size=4)
+    for stride, pad in ((1, 0), (1, 1), (2, 0), (2, 1), (3, 2)):
+        padded = np.pad(x, ((0, 0), (0, 0), (pad, pad), (pad, pad)))
+        out, _ = L.conv_forward(x, w, b, stride, pad)
+        assert out.shape == (2, 4, (7 + 2 * pad - 3) // stride + 1, (9 + 2 * pad - 3) // stride + 1)
+        for i in range(out.shape[2]):
+            for j in range(out.shape[3]):
+                window = padded[:, :, i * stride:i * stride + 3, j * stride:j * stride + 3]
+                np.testing.assert_allclose(out[:, :, i, j], np.tensordot(window, w, ([1, 2, 3], [1, 2, 3])) + b)

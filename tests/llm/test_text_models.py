@@ -85,6 +85,18 @@ def test_every_pair_is_held_in_passes_of_bounded_size(docs):
     assert len(one) == docs.count() and one == several
 
 
+def test_texts_are_scored_without_loading_the_filter(docs, monkeypatch):
+    rows = docs.select("doc_id", "text")
+    rows = rows.unionByName(rows.where("doc_id % 3 = 0")).unionByName(rows.limit(5).selectExpr("null as doc_id", "text"))
+    model, counts = ngram_model.train_model(docs)
+    want = sorted(map(str, ngram_model.score_texts(rows, model, counts).collect()))
+    # Far more text than was learned from, in many small chunks.
+    monkeypatch.setattr(ngram_model, "CHUNK_BYTES", 3000)
+    monkeypatch.setattr(ngram_model, "SEGMENT_BYTES", 2000)
+    monkeypatch.setattr(ngram_model.SegmentedModel, "part", None)
+    assert sorted(map(str, ngram_model.score_texts(rows, model, counts).collect())) == want and len(want) == rows.count()
+
+
 def test_repeated_text_scores_better(spark, medium):
     scores = ngram_model.model_score_report(spark, medium).where("held_out").toPandas()
     assert scores["score"].sum() > scores["base_score"].sum()
